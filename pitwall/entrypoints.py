@@ -15,7 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.plans import dominance, model
+from pitwall.plans import approx, dominance, graph, laps, model, quality, seasons
 from pitwall.plans.pipeline import Lakehouse
 from pitwall.plans.state import DropState
 from pitwall.session import run_folder
@@ -208,3 +208,195 @@ def top_drivers_by_year(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def top_teams_by_year(spark: SparkSession, landing_dir: str) -> DataFrame:
     return dominance.top_teams_by_year(current_state(spark, landing_dir).calculated_race_results())
+
+
+# ------------------------------------------------------- laps, pits, qualifying
+
+
+def fastest_laps(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return laps.fastest_laps(current_state(spark, landing_dir).lap_times())
+
+
+def circuit_lap_records(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return laps.circuit_lap_records(current_state(spark, landing_dir).current_laps_with_races())
+
+
+def driver_race_pace(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return laps.driver_race_pace(current_state(spark, landing_dir).lap_times())
+
+
+def gap_to_leader(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return laps.gap_to_leader(current_state(spark, landing_dir).lap_times())
+
+
+def lap_position_changes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return laps.lap_position_changes(current_state(spark, landing_dir).lap_times())
+
+
+def laps_led(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return laps.laps_led(current_state(spark, landing_dir).current_laps_with_races())
+
+
+def lap_outliers(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return laps.lap_outliers(current_state(spark, landing_dir).lap_times())
+
+
+def pit_stop_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return laps.pit_stop_summary(current_state(spark, landing_dir).pit_stops())
+
+
+def team_pit_performance(spark: SparkSession, landing_dir: str) -> DataFrame:
+    st = current_state(spark, landing_dir)
+    return laps.team_pit_performance(st.pit_stops(), st.results(), st.race_facts())
+
+
+def qualifying_times(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return laps.qualifying_times(current_state(spark, landing_dir).qualifying())
+
+
+def grid_penalties(spark: SparkSession, landing_dir: str) -> DataFrame:
+    st = current_state(spark, landing_dir)
+    return laps.grid_penalties(st.qualifying(), st.results())
+
+
+def pole_positions(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return laps.pole_positions(current_state(spark, landing_dir).qualifying())
+
+
+def approx_lap_quantiles(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return approx.approx_lap_quantiles(current_state(spark, landing_dir).current_laps_with_races())
+
+
+def approx_distinct_drivers(spark: SparkSession, landing_dir: str) -> DataFrame:
+    st = current_state(spark, landing_dir)
+    rows = st.raw("lap_times").join(
+        st.race_facts().withColumnRenamed("race_id", "raceId"), on="raceId"
+    )
+    return approx.approx_distinct_drivers(rows)
+
+
+def sample_lap_times(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return approx.sample_lap_times(current_state(spark, landing_dir).lap_times())
+
+
+# ------------------------------------------------------ seasons and careers
+
+
+def race_winners(spark: SparkSession, landing_dir: str) -> DataFrame:
+    st = current_state(spark, landing_dir)
+    return seasons.race_winners(st.results(), st.race_facts())
+
+
+def driver_career(spark: SparkSession, landing_dir: str) -> DataFrame:
+    st = current_state(spark, landing_dir)
+    return seasons.driver_career(st.results(), st.race_facts())
+
+
+def constructor_career(spark: SparkSession, landing_dir: str) -> DataFrame:
+    st = current_state(spark, landing_dir)
+    return seasons.constructor_career(st.results(), st.race_facts())
+
+
+def season_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
+    st = current_state(spark, landing_dir)
+    return seasons.season_summary(st.results(), st.race_facts())
+
+
+def points_rollup(spark: SparkSession, landing_dir: str) -> DataFrame:
+    st = current_state(spark, landing_dir)
+    return seasons.points_rollup(st.results(), st.race_facts(), st.driver_facts())
+
+
+def standings_by_round(spark: SparkSession, landing_dir: str) -> DataFrame:
+    st = current_state(spark, landing_dir)
+    return seasons.standings_by_round(st.results(), st.race_facts())
+
+
+def leader_changes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    st = current_state(spark, landing_dir)
+    return seasons.leader_changes(st.results(), st.race_facts())
+
+
+def grid_gains(spark: SparkSession, landing_dir: str) -> DataFrame:
+    st = current_state(spark, landing_dir)
+    return seasons.grid_gains(st.results(), st.race_facts())
+
+
+def teammate_head_to_head(spark: SparkSession, landing_dir: str) -> DataFrame:
+    st = current_state(spark, landing_dir)
+    return seasons.teammate_head_to_head(st.results(), st.race_facts())
+
+
+def youngest_winners(spark: SparkSession, landing_dir: str) -> DataFrame:
+    st = current_state(spark, landing_dir)
+    return seasons.youngest_winners(st.results(), st.race_facts(), st.driver_facts())
+
+
+def circuit_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
+    st = current_state(spark, landing_dir)
+    return seasons.circuit_summary(st.results(), st.race_facts(), st.circuit_facts())
+
+
+def driver_pagerank(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return graph.driver_pagerank(current_state(spark, landing_dir).results())
+
+
+def teammate_components(spark: SparkSession, landing_dir: str) -> DataFrame:
+    st = current_state(spark, landing_dir)
+    return graph.teammate_components(st.results(), st.race_facts())
+
+
+# --------------------------------------------------- quality and change tracking
+
+
+def validate_drop(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Validates the latest drop and stores the report next to the processed layer."""
+    lake = lakehouse(spark, landing_dir, "validate_drop")
+    d = lake.drop_dates()[-1]
+    path = f"{lake.root}/reports/validation/file_date={d}"
+    quality.validate_drop(lake.source, d).write.mode("overwrite").parquet(path)
+    return spark.read.schema("dataset STRING, rule STRING, bad_rows BIGINT").parquet(path)
+
+
+def quarantine_results(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Loads the latest drop's acceptable results and stores the rest with a reason."""
+    lake, d = _before_last_drop(spark, landing_dir, "quarantine_results", ["results"])
+    return lake.ingest_results_with_quarantine(d)
+
+
+def orphan_results(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return quality.orphan_results(LandingTables(spark, landing_dir))
+
+
+def result_corrections(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return quality.result_corrections(LandingTables(spark, landing_dir))
+
+
+def dimension_changes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return quality.dimension_changes(LandingTables(spark, landing_dir))
+
+
+def drop_inventory(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return quality.drop_inventory(LandingTables(spark, landing_dir))
+
+
+def lap_totals_check(spark: SparkSession, landing_dir: str) -> DataFrame:
+    st = current_state(spark, landing_dir)
+    return quality.lap_totals_check(st.results(), st.lap_times())
+
+
+def late_arrivals(spark: SparkSession, landing_dir: str) -> DataFrame:
+    source = LandingTables(spark, landing_dir)
+    st = DropState(source)
+    race_dates = st.latest_listing("races").select("raceId", "date")
+    return quality.late_arrivals(source, race_dates, source.drop_dates())
+
+
+def constructor_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    lake = lakehouse(spark, landing_dir, "constructor_history")
+    return lake.build_history("constructors")
+
+
+def driver_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    lake = lakehouse(spark, landing_dir, "driver_history")
+    return lake.build_history("drivers")

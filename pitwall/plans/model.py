@@ -119,6 +119,28 @@ def table_specs(width: int = RACE_BUCKET_WIDTH) -> dict[str, TableSpec]:
     }
 
 
+# Tables kept beside the main ones: quarantined input and dimension histories.
+EXTRA_SPECS = {
+    "quarantined_results": TableSpec(
+        "quarantined_results",
+        "result_id BIGINT, race_id BIGINT, driver_id BIGINT, file_date STRING, reason STRING",
+        partitioning=Partitioning(column="file_date", source="file_date", hidden=False),
+    ),
+    "constructor_history": TableSpec(
+        "constructor_history",
+        "constructor_id BIGINT, constructor_ref STRING, name STRING, nationality STRING, "
+        "url STRING, valid_from STRING, valid_to STRING, is_current BOOLEAN",
+        keys=("constructor_id", "valid_from"),
+    ),
+    "driver_history": TableSpec(
+        "driver_history",
+        "driver_id BIGINT, driver_ref STRING, number INT, code STRING, forename STRING, "
+        "surname STRING, dob DATE, nationality STRING, url STRING, valid_from STRING, "
+        "valid_to STRING, is_current BOOLEAN",
+        keys=("driver_id", "valid_from"),
+    ),
+}
+
 PROCESSED_TABLES = (
     "circuits", "races", "constructors", "drivers", "results", "pit_stops", "lap_times", "qualifying",
 )

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions import audit_timestamp
-from pitwall.plans import derive, model
+from pitwall.plans import derive, history, model, quality
 from pitwall.plans.state import DropState
 from pitwall.sources import DropSource
 from pitwall.sources.landing import list_dir, path_exists
@@ -27,6 +27,7 @@ from pitwall.storage import (
     TableSpec,
     drop_partitions_append,
     overwrite_partitions,
+    replace_table,
     upsert_columns,
     upsert_rows,
     write_overwrite,
@@ -59,7 +60,7 @@ class Lakehouse:
         self.source = source
         self.label = source_label
         self.as_of_value = as_of
-        self.specs = model.table_specs(race_bucket_width)
+        self.specs = {**model.table_specs(race_bucket_width), **model.EXTRA_SPECS}
         self.layers = {
             PROCESSED: Layer(spark, f"{self.root}/{PROCESSED}", PROCESSED),
             PRESENTATION: Layer(spark, f"{self.root}/{PRESENTATION}", PRESENTATION),
@@ -73,7 +74,7 @@ class Lakehouse:
         return audit_timestamp(self.as_of_value)
 
     def layer_of(self, name: str) -> Layer:
-        return self.layers[PROCESSED if name in model.PROCESSED_TABLES else PRESENTATION]
+        return self.layers[PRESENTATION if name in model.PRESENTATION_TABLES else PROCESSED]
 
     def table(self, name: str) -> DataFrame:
         """A stored table, read with its declared schema."""
@@ -147,6 +148,43 @@ class Lakehouse:
         drop_partitions_append(df, layer, spec, ["race_id"])
         return layer.read(spec)
 
+    def ingest_results_with_quarantine(self, file_date: str) -> DataFrame:
+        """Loads only the drop's acceptable results; stores the others with a reason.
+
+        Returns the quarantine table, one partition per drop.
+        """
+        accepted, quarantined = quality.quarantine_results(self.source, file_date)
+        overwrite_partitions(quarantined, self.layers[PROCESSED], self.specs["quarantined_results"])
+        df = model.conform_results(accepted, self.label, self.as_of)
+        upsert_rows(df, self.layers[PROCESSED], self.specs["results"])
+        return self.table("quarantined_results")
+
+    def build_history(self, dataset_name: str) -> DataFrame:
+        """Versioned history of a snapshot dataset (constructors or drivers).
+
+        Every drop but the last is folded set-wise; the last snapshot is then
+        merged into the stored history, closing the versions it changes.
+        """
+        if dataset_name == "constructors":
+            rows = history.constructor_rows(self.source.read("constructors"))
+            name, id_col, values = "constructor_history", "constructor_id", history.CONSTRUCTOR_VALUES
+        elif dataset_name == "drivers":
+            rows = history.driver_rows(self.source.read("drivers"))
+            name, id_col, values = "driver_history", "driver_id", history.DRIVER_VALUES
+        else:
+            raise ValueError(f"no history is kept for {dataset_name!r}")
+        dates = sorted(r.file_date for r in rows.select("file_date").distinct().collect())
+        spec, layer = self.specs[name], self.layers[PROCESSED]
+        if len(dates) > 1:
+            before = rows.where(F.col("file_date") < F.lit(dates[-1]))
+            write_overwrite(history.history_from_snapshots(before, id_col, values), layer, spec)
+        else:
+            write_overwrite(self.spark.createDataFrame([], spec.schema), layer, spec)
+        last = rows.where(F.col("file_date") == F.lit(dates[-1])) if dates else rows
+        merged = history.merge_snapshot(self.table(name), last, dates[-1] if dates else "", id_col, values)
+        replace_table(merged, layer, spec)
+        return self.table(name)
+
     def ingest_drop(self, file_date: str) -> DataFrame:
         """Loads all eight datasets of one drop; reports input and stored rows per dataset."""
         for name in model.PROCESSED_TABLES:

@@ -144,6 +144,25 @@ class DropState:
 
     # ------------------------------------------------- current facts helpers
 
+    def race_facts(self) -> DataFrame:
+        """Per race, the values of its latest listing: season, date and circuit."""
+        return self.latest_listing("races").select(
+            F.col("raceId").alias("race_id"), F.col("year").alias("race_year"),
+            F.col("date").alias("race_date"), F.col("circuitId").alias("circuit_id"),
+        )
+
+    def driver_facts(self) -> DataFrame:
+        """Per driver, nationality and birth date of its latest listing."""
+        return self.latest_listing("drivers").select(
+            F.col("driverId").alias("driver_id"), "nationality", "dob"
+        )
+
+    def circuit_facts(self) -> DataFrame:
+        """Per circuit, name and country of its latest listing."""
+        return self.latest_listing("circuits").select(
+            F.col("circuitId").alias("circuit_id"), "name", "country"
+        )
+
     def current_results_with_races(self) -> DataFrame:
         """Current results with season, date and circuit of their race's latest listing.
 

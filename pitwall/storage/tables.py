@@ -242,6 +242,19 @@ def _swap_in(merged: DataFrame, layer: Layer, spec: TableSpec) -> None:
     layer.remove_staging(stage)
 
 
+def replace_table(df: DataFrame, layer: Layer, spec: TableSpec) -> None:
+    """Replaces a whole table with ``df``, which may read the table itself.
+
+    The rows are staged first, so the old files are only replaced once the
+    new ones are complete.
+    """
+    merged = spec.conform(df)
+    if not layer.exists(spec):
+        _writer(merged, spec).save(layer.path(spec))
+        return
+    _swap_in(merged, layer, spec)
+
+
 def upsert_rows(
     df: DataFrame, layer: Layer, spec: TableSpec, keys: Sequence[str] | None = None,
     check: bool = True,
