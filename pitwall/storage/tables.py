@@ -26,6 +26,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -186,19 +187,25 @@ class MergeKeyError(ValueError):
     """The input of an upsert has NULL or repeated merge keys."""
 
 
-def check_merge_keys(df: DataFrame, keys: Sequence[str], what: str = "input") -> None:
-    """Fails when a merge key is NULL or repeated in ``df``.
+def _key_profile(df: DataFrame, keys: Sequence[str], partition: str | None):
+    """One aggregation job: largest rows per key, keys with a NULL part, touched partitions.
 
-    A NULL key never matches, so it would be inserted again on every replay;
-    a repeated key makes the match ambiguous.  One aggregation job.
+    The touched-partition list has one entry per partition the input writes,
+    so it stays small however many rows the input holds.
     """
     any_null = F.lit(False)
     for k in keys:
         any_null = any_null | F.col(k).isNull()
-    groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    row = groups.agg(
-        F.max("n").alias("max_n"), F.count(F.when(any_null, 1)).alias("null_groups")
-    ).first()
+    cols = list(keys) + ([partition] if partition and partition not in keys else [])
+    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    aggs = [F.max("n").alias("max_n"), F.count(F.when(any_null, 1)).alias("null_groups")]
+    if partition:
+        aggs.append(F.collect_set(partition).alias("parts"))
+        aggs.append(F.max(F.col(partition).isNull().cast("int")).alias("null_part"))
+    return groups.agg(*aggs).first()
+
+
+def _raise_on_bad_keys(row, keys: Sequence[str], what: str) -> None:
     if row is None or row.max_n is None:
         return
     if row.null_groups:
@@ -207,24 +214,41 @@ def check_merge_keys(df: DataFrame, keys: Sequence[str], what: str = "input") ->
         raise MergeKeyError(f"{what}: several rows share one merge key {list(keys)}")
 
 
+def check_merge_keys(df: DataFrame, keys: Sequence[str], what: str = "input") -> None:
+    """Fails when a merge key is NULL or repeated in ``df``.
+
+    A NULL key never matches, so it would be inserted again on every replay;
+    a repeated key makes the match ambiguous.  One aggregation job.
+    """
+    _raise_on_bad_keys(_key_profile(df, keys, None), keys, what)
+
+
 # ------------------------------------------------------------------- upserts
 
 
-def _touched(layer: Layer, spec: TableSpec, source: DataFrame) -> DataFrame:
-    """Stored rows of the partitions ``source`` touches, partition column kept."""
+def _touched(layer: Layer, spec: TableSpec, source: DataFrame, parts: list | None = None,
+             null_part: bool = False) -> DataFrame:
+    """Stored rows of the partitions ``source`` touches, partition column kept.
+
+    ``parts`` lists the touched partition values when the caller already has
+    them; otherwise they are listed here.  A short list becomes a partition
+    filter Spark prunes the scan with; a very long one a semi join.
+    """
     target = layer.read(spec, keep_partition=True)
     p = spec.partitioning
     if p is None:
         return target
-    parts = source.select(p.column).distinct()
-    values = [r[0] for r in parts.limit(MAX_LISTED_PARTITIONS + 1).collect()]
-    if len(values) <= MAX_LISTED_PARTITIONS:
-        nonnull = [v for v in values if v is not None]
-        cond = F.col(p.column).isin(nonnull) if nonnull else F.lit(False)
-        if len(nonnull) < len(values):
-            cond = cond | F.col(p.column).isNull()
-        return target.where(cond)
-    return target.join(parts, on=p.column, how="left_semi")
+    if parts is None:
+        rows = source.select(p.column).distinct().limit(MAX_LISTED_PARTITIONS + 1).collect()
+        values = [r[0] for r in rows]
+        parts = [v for v in values if v is not None]
+        null_part = len(parts) < len(values)
+    if len(parts) > MAX_LISTED_PARTITIONS:
+        return target.join(source.select(p.column).distinct(), on=p.column, how="left_semi")
+    cond = F.col(p.column).isin(parts) if parts else F.lit(False)
+    if null_part:
+        cond = cond | F.col(p.column).isNull()
+    return target.where(cond)
 
 
 def _swap_in(merged: DataFrame, layer: Layer, spec: TableSpec) -> None:
@@ -263,7 +287,10 @@ def upsert_rows(
 
     Matching is equality on every key column.  A missing table is created from
     the input.  The partition column must be a function of the keys, so the
-    stored rows a key can match all lie in partitions the input touches.
+    stored rows a key can match all lie in partitions the input touches.  With
+    ``check`` a NULL or repeated key in the input stops the load before any
+    write.  The conformed input is persisted for the duration of the merge, so
+    the check, the partition listing and the merge read it once.
     """
     keys = list(keys or spec.keys)
     if not keys:
@@ -271,15 +298,21 @@ def upsert_rows(
     p = spec.partitioning
     if p is not None and p.source not in keys:
         raise ValueError(f"{spec.name}: partition source {p.source} must be a merge key")
-    source = spec.conform(df)
-    if check:
-        check_merge_keys(source, keys, f"upsert into {spec.name}")
-    if not layer.exists(spec):
-        _writer(source, spec).save(layer.path(spec))
-        return
-    target = _touched(layer, spec, source)
-    kept = target.join(source.select(*keys).distinct(), on=keys, how="left_anti")
-    _swap_in(kept.unionByName(source), layer, spec)
+    source = spec.conform(df).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        profile = _key_profile(source, keys if check else [], p.column if p else None)
+        if check:
+            _raise_on_bad_keys(profile, keys, f"upsert into {spec.name}")
+        if not layer.exists(spec):
+            _writer(source, spec).save(layer.path(spec))
+            return
+        parts = list(profile.parts) if (p is not None and profile is not None and profile.parts is not None) else []
+        null_part = bool(p is not None and profile is not None and profile.null_part)
+        target = _touched(layer, spec, source, parts, null_part)
+        kept = target.join(source.select(*keys).distinct(), on=keys, how="left_anti")
+        _swap_in(kept.unionByName(source), layer, spec)
+    finally:
+        source.unpersist()
 
 
 def drop_partitions_append(df: DataFrame, layer: Layer, spec: TableSpec, match: Sequence[str]) -> None:
