@@ -17,8 +17,9 @@ from pitwall.storage import Partitioning, TableSpec
 
 # Races per partition of the race-keyed tables.  A partition per race would
 # write a handful of rows per file; a bucket of consecutive race ids keeps
-# files large while the bucket stays a function of the merge key.
-RACE_BUCKET_WIDTH = 64
+# files large while the bucket stays a function of the merge key.  A drop's
+# new races have neighbouring ids, so an upsert rewrites only a few buckets.
+RACE_BUCKET_WIDTH = 256
 
 AUDIT_COLUMNS = ("ingestion_date", "created_date", "updated_date")
 
@@ -210,26 +211,33 @@ def conform_drivers(raw: DataFrame, source_label: str, as_of: Column) -> DataFra
     )
 
 
-def conform_results(raw: DataFrame, source_label: str, as_of: Column) -> DataFrame:
-    """Keeps the lowest ``resultId`` per drop, race and driver; renames; drops ``statusId``."""
-    kept = dedupe_by_key(raw, ["file_date", "raceId", "driverId"], ["resultId"])
-    return kept.select(
-        F.col("resultId").alias("result_id"),
-        F.col("raceId").alias("race_id"),
-        F.col("driverId").alias("driver_id"),
-        F.col("constructorId").alias("constructor_id"),
-        "number", "grid", "position",
-        F.col("positionText").alias("position_text"),
-        F.col("positionOrder").alias("position_order"),
-        "points", "laps", "time", "milliseconds",
-        F.col("fastestLap").alias("fastest_lap"),
-        "rank",
-        F.col("fastestLapTime").alias("fastest_lap_time"),
-        F.col("fastestLapSpeed").alias("fastest_lap_speed"),
-        as_of.alias("ingestion_date"),
-        F.lit(source_label).alias("data_source"),
-        "file_date",
-    )
+# Raw results fields and their processed names, in table order.
+RESULT_COLUMNS = {
+    "resultId": "result_id", "raceId": "race_id", "driverId": "driver_id",
+    "constructorId": "constructor_id", "number": "number", "grid": "grid",
+    "position": "position", "positionText": "position_text", "positionOrder": "position_order",
+    "points": "points", "laps": "laps", "time": "time", "milliseconds": "milliseconds",
+    "fastestLap": "fastest_lap", "rank": "rank", "fastestLapTime": "fastest_lap_time",
+    "fastestLapSpeed": "fastest_lap_speed",
+}
+
+
+def conform_results(raw: DataFrame, source_label: str, as_of: Column,
+                    keep: list[str] | None = None) -> DataFrame:
+    """Keeps the lowest ``resultId`` per drop, race and driver; renames; drops ``statusId``.
+
+    ``keep`` limits the output to some processed columns; the projection runs
+    before the deduplication, so the scan reads only what is needed.
+    """
+    wanted = [r for r, p in RESULT_COLUMNS.items() if keep is None or p in keep]
+    needed = list(dict.fromkeys(["resultId", "raceId", "driverId", *wanted, "file_date"]))
+    kept = dedupe_by_key(raw.select(*needed), ["file_date", "raceId", "driverId"], ["resultId"])
+    cols = [F.col(r).alias(RESULT_COLUMNS[r]) for r in wanted]
+    if keep is None or "ingestion_date" in keep:
+        cols.append(as_of.alias("ingestion_date"))
+    if keep is None or "data_source" in keep:
+        cols.append(F.lit(source_label).alias("data_source"))
+    return kept.select(*cols, "file_date")
 
 
 def conform_results_raw(raw: DataFrame, source_label: str, as_of: Column) -> DataFrame:

@@ -303,7 +303,13 @@ class Lakehouse:
         """
         state = self.state(until)
         for name in tables:
-            write_overwrite(state.table(name), self.layer_of(name), self.specs[name])
+            if name in ("driver_standings", "constructor_standings") and "race_results" in tables:
+                # Standings are figures over the race results just written.
+                rows = self.table("race_results")
+                df = getattr(derive, name)(rows)
+            else:
+                df = state.table(name)
+            write_overwrite(df, self.layer_of(name), self.specs[name])
         if record:
             self._record_finished([d for d in self.drop_dates() if d <= until])
 

@@ -35,20 +35,26 @@ class DropState:
     def __init__(self, source: DropSource, until: str | None = None, source_label: str = "",
                  as_of: Column | None = None, drop_dates: list[str] | None = None):
         self.source = source
-        dates = drop_dates if drop_dates is not None else source.drop_dates()
-        if until is None:
-            until = dates[-1] if dates else None
-        self.until = until
+        self._until = until
+        self._dates = drop_dates
         self.label = source_label
         self.as_of = as_of if as_of is not None else audit_timestamp()
 
+    @property
+    def until(self) -> str | None:
+        """The last drop counted; listed from the source only when first needed."""
+        if self._until is None:
+            dates = self._dates if self._dates is not None else self.source.drop_dates()
+            self._until = dates[-1] if dates else None
+        return self._until
+
     # ------------------------------------------------------------- raw input
 
     def raw(self, name: str) -> DataFrame:
-        """All rows of a dataset delivered up to ``until``."""
+        """All rows of a dataset delivered up to ``until`` (every row when no bound was given)."""
         df = self.source.read(name)
-        if self.until is not None:
-            df = df.where(F.col("file_date") <= F.lit(self.until))
+        if self._until is not None:
+            df = df.where(F.col("file_date") <= F.lit(self._until))
         return df
 
     def raw_last_drop(self, name: str) -> DataFrame:
@@ -87,9 +93,9 @@ class DropState:
 
     # ------------------------------------------------------- processed facts
 
-    def result_batches(self) -> DataFrame:
+    def result_batches(self, keep: list[str] | None = None) -> DataFrame:
         """Each drop's results after its own deduplication, tagged with the drop."""
-        return model.conform_results(self.raw("results"), self.label, self.as_of)
+        return model.conform_results(self.raw("results"), self.label, self.as_of, keep)
 
     def results(self) -> DataFrame:
         return latest_by_key(self.result_batches(), ["result_id", "race_id"])
@@ -117,8 +123,10 @@ class DropState:
     # ------------------------------------------------------ presentation
 
     def race_results(self) -> DataFrame:
+        keep = ["race_id", "driver_id", "constructor_id", "grid", "fastest_lap", "time", "points",
+                "position"]
         batches = derive.race_results_batch(
-            self.result_batches(), self.races_by_drop(), self.circuits_by_drop(),
+            self.result_batches(keep), self.races_by_drop(), self.circuits_by_drop(),
             self.drivers_by_drop(), self.constructors_by_drop(), self.as_of,
             drop_keys=["file_date"],
         )
@@ -131,8 +139,9 @@ class DropState:
         return derive.constructor_standings(self.race_results())
 
     def calculated_race_results(self) -> DataFrame:
+        keep = ["race_id", "driver_id", "constructor_id", "position", "points"]
         batches = derive.calculated_batch(
-            self.result_batches(), self.races_by_drop(), self.drivers_by_drop(),
+            self.result_batches(keep), self.races_by_drop(), self.drivers_by_drop(),
             self.constructors_by_drop(), drop_keys=["file_date"],
         )
         return derive.latest_calculated(batches, self.as_of)

@@ -147,10 +147,12 @@ class Layer:
 
 
 def _writer(df: DataFrame, spec: TableSpec):
-    w = df.write.mode("overwrite").format("parquet")
+    """An overwrite writer; rows of one partition value go to one task first,
+    so each partition is written as few files instead of one per task."""
     if spec.partitioning is not None:
-        w = w.partitionBy(spec.partitioning.column)
-    return w
+        col = spec.partitioning.column
+        return df.repartition(col).write.mode("overwrite").format("parquet").partitionBy(col)
+    return df.write.mode("overwrite").format("parquet")
 
 
 def write_overwrite(df: DataFrame, layer: Layer, spec: TableSpec) -> None:
@@ -172,12 +174,7 @@ def overwrite_partitions(df: DataFrame, layer: Layer, spec: TableSpec) -> None:
     if not layer.exists(spec):
         write_overwrite(df, layer, spec)
         return
-    (
-        spec.conform(df).write.mode("overwrite").format("parquet")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(spec.partitioning.column)
-        .save(layer.path(spec))
-    )
+    _writer(spec.conform(df), spec).option("partitionOverwriteMode", "dynamic").save(layer.path(spec))
 
 
 # --------------------------------------------------------------- key checks
@@ -254,10 +251,7 @@ def _touched(layer: Layer, spec: TableSpec, source: DataFrame, parts: list | Non
 def _swap_in(merged: DataFrame, layer: Layer, spec: TableSpec) -> None:
     """Stages merged rows, then replaces the touched partitions from the stage."""
     stage = layer.staging_path(spec)
-    w = merged.write.mode("overwrite").format("parquet")
-    if spec.partitioning is not None:
-        w = w.partitionBy(spec.partitioning.column)
-    w.save(stage)
+    _writer(merged, spec).save(stage)
     staged = layer.spark.read.schema(spec.stored_schema).parquet(stage)
     w = staged.write.mode("overwrite").format("parquet")
     if spec.partitioning is not None:
