@@ -255,25 +255,28 @@ class Lakehouse:
 
     # ------------------------------------------------------------ schedules
 
-    def _log_path(self) -> str:
-        return f"{self.root}/_control/finished_drops"
+    def _log_path(self, log: str) -> str:
+        return f"{self.root}/_control/{log}"
 
-    def finished_drops(self) -> list[str]:
-        """Drops recorded as finished, ascending."""
-        if not path_exists(self.spark, self._log_path()):
-            return []
-        if not list_dir(self.spark, self._log_path()):
+    def finished_drops(self, log: str = "finished_drops") -> list[str]:
+        """Drops recorded as finished in ``log``, ascending.
+
+        The log holds one small row per drop, so reading it back is cheap.
+        """
+        path = self._log_path(log)
+        if not path_exists(self.spark, path) or not list_dir(self.spark, path):
             return []
         rows = self.spark.read.schema("file_date STRING, finished_at TIMESTAMP").json(
-            self._log_path()
+            path
         ).select("file_date").distinct().collect()
         return sorted(r.file_date for r in rows)
 
-    def _record_finished(self, dates: Sequence[str]) -> None:
+    def record_finished(self, dates: Sequence[str], log: str = "finished_drops") -> None:
+        """Durably appends drops to ``log`` once their writes have succeeded."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         rows = [(d, now) for d in dates]
         df = self.spark.createDataFrame(rows, "file_date STRING, finished_at TIMESTAMP")
-        df.coalesce(1).write.mode("append").json(self._log_path())
+        df.coalesce(1).write.mode("append").json(self._log_path(log))
 
     def table_counts(self) -> DataFrame:
         """Rows per stored table, one row each, computed in one Spark job."""
@@ -292,7 +295,7 @@ class Lakehouse:
         self.refresh_constructor_standings(file_date)
         self.refresh_calculated_race_results(file_date)
         if record:
-            self._record_finished([file_date])
+            self.record_finished([file_date])
         return self.table_counts()
 
     def backfill(self, until: str, tables: Sequence[str] = model.ALL_TABLES, record: bool = True) -> None:
@@ -311,7 +314,7 @@ class Lakehouse:
                 df = state.table(name)
             write_overwrite(df, self.layer_of(name), self.specs[name])
         if record:
-            self._record_finished([d for d in self.drop_dates() if d <= until])
+            self.record_finished([d for d in self.drop_dates() if d <= until])
 
     def run_all(self, sequential: bool = False, upto: str | None = None) -> DataFrame:
         """Processes every drop (up to ``upto``) in date order into this generation.
