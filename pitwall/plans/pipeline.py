@@ -28,6 +28,7 @@ from pitwall.storage import (
     drop_partitions_append,
     overwrite_partitions,
     replace_table,
+    rewrite_table,
     upsert_columns,
     upsert_rows,
     write_overwrite,
@@ -336,15 +337,43 @@ class Lakehouse:
 
     def resume(self) -> DataFrame:
         """Finishes an interrupted run: skips finished drops, reruns the interrupted
-        drop whole, then processes the rest in date order."""
+        drop whole, then processes the rest in date order.
+
+        With no drop finished, every table is rebuilt (the backfill overwrites
+        each table whole, so partial writes vanish).  Otherwise the first
+        unfinished drop may have written part of its work; every write of a drop
+        is idempotent except the race-results upsert, which adds rows with a
+        NULL driver name again, so that drop's race-results rows are taken out
+        before it runs again.
+        """
         dates = self.drop_dates()
         done = self.finished_drops()
         if done != dates[: len(done)]:
             raise RuntimeError(f"finished drops {done} are not a prefix of the drops {dates}")
-        for d in dates[len(done):]:
+        if not done:
+            return self.run_all()
+        pending = dates[len(done):]
+        if pending:
+            self._undo_race_results(pending[0])
+        for d in pending:
             self.process_drop(d)
         return self.table_counts()
 
+    def _undo_race_results(self, file_date: str) -> None:
+        """Removes the race-results rows an interrupted load of ``file_date`` wrote.
+
+        Rows carry the drop that last wrote them, and only that drop's load
+        writes rows with its date, so they are exactly the rows to remove.
+        """
+        spec, layer = self.specs["race_results"], self.layers[PRESENTATION]
+        if not layer.exists(spec):
+            return
+        stored = layer.read(spec, keep_partition=True)
+        mine = stored.where(F.col("file_date") == F.lit(file_date))
+        if mine.limit(1).count() == 0:
+            return
+        rewrite_table(stored.where(~F.col("file_date").eqNullSafe(F.lit(file_date))), layer, spec)
+
     def replay(self, file_date: str, snapshot_root: str | None = None) -> DataFrame:
         """Processes ``file_date`` again; per table, rows changed by the replay.
 

@@ -70,24 +70,52 @@ class LandingTables(DropSource):
 
 
 class DropFolders(DropSource):
-    """Datasets delivered as CSV and JSON files in one folder per drop."""
+    """Datasets delivered as CSV and JSON files, one folder per drop.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Two layouts are read:
+
+    * ``by_date`` -- ``<root>/<file_date>/<dataset file or folder>``, as drops are
+      delivered;
+    * ``by_dataset`` -- ``<root>/<dataset>/file_date=<file_date>/...`` (any
+      depth below), which keeps each dataset's files together and lets a scan
+      of one drop touch only that drop's folder.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, layout: str = "by_date"):
+        if layout not in ("by_date", "by_dataset"):
+            raise ValueError(f"unknown layout {layout!r}")
         self.spark = spark
         self.root = root.rstrip("/")
+        self.layout = layout
+
+    def _empty(self, spec: RawDataset, file_date: str) -> DataFrame:
+        return self.spark.createDataFrame([], spec.schema).withColumn("file_date", F.lit(file_date))
 
     def read(self, name: str, file_date: str | None = None) -> DataFrame:
         spec = dataset(name)
+        if self.layout == "by_dataset":
+            base = f"{self.root}/{name}"
+            path = base if file_date is None else f"{base}/file_date={file_date}"
+            if not path_exists(self.spark, path):
+                return self._empty(spec, file_date or "")
+            df = files.scan_dataset(self.spark, path, spec, recursiveFileLookup=True)
+            folder = F.regexp_extract(F.input_file_name(), r"file_date=(\d{4}-\d{2}-\d{2})", 1)
+            return conform(df.withColumn("file_date", folder), spec)
         if file_date is None:
             return conform(files.scan_all_drops(self.spark, self.root, name), spec)
         path = files.dated_path(self.root, file_date, spec)
         if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], spec.schema).withColumn(
-                "file_date", F.lit(file_date)
-            )
+            return self._empty(spec, file_date)
         return conform(files.scan_dated_batch(self.spark, self.root, file_date, name), spec)
 
     def drop_dates(self) -> list[str]:
+        if self.layout == "by_dataset":
+            names = set()
+            for d in DATASETS:
+                for entry in list_dir(self.spark, f"{self.root}/{d.name}"):
+                    if entry.startswith("file_date="):
+                        names.add(entry.split("=", 1)[1])
+            return sorted(names)
         names = list_dir(self.spark, self.root)
         return sorted(n for n in names if len(n) == 10 and n[4] == "-" and n[7] == "-")
 

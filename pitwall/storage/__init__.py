@@ -19,6 +19,7 @@ from pitwall.storage.tables import (
     drop_partitions_append,
     overwrite_partitions,
     replace_table,
+    rewrite_table,
     upsert_columns,
     upsert_rows,
     write_overwrite,
@@ -29,6 +30,7 @@ __all__ = [
     "Layer", "MergeKeyError", "Partitioning", "TableSpec", "check_merge_keys",
     "create_layer", "drop_partitions_append", "ensure_table", "external_csv_table",
     "external_json_table", "external_table", "overwrite_partitions", "redefine_external_table", "replace_table",
+    "rewrite_table",
     "reset_layer", "temp_view", "upsert_columns", "upsert_rows", "write_overwrite",
     "write_partitioned",
 ]

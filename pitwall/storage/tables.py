@@ -273,6 +273,19 @@ def replace_table(df: DataFrame, layer: Layer, spec: TableSpec) -> None:
     _swap_in(merged, layer, spec)
 
 
+def rewrite_table(df: DataFrame, layer: Layer, spec: TableSpec) -> None:
+    """Replaces every partition of a table with ``df``, which may read the table.
+
+    Unlike :func:`replace_table`, partitions absent from ``df`` disappear: the
+    staged rows replace the table with a static overwrite.
+    """
+    stage = layer.staging_path(spec)
+    _writer(spec.conform(df), spec).save(stage)
+    staged = layer.spark.read.schema(spec.stored_schema).parquet(stage)
+    _writer(staged, spec).save(layer.path(spec))
+    layer.remove_staging(stage)
+
+
 def upsert_rows(
     df: DataFrame, layer: Layer, spec: TableSpec, keys: Sequence[str] | None = None,
     check: bool = True,
