@@ -11,6 +11,8 @@ from pitwall.sources.files import (
     scan_json_multiline,
     scan_json_nested,
     scan_permissive,
+    scan_table_name,
+    scan_table_path,
 )
 from pitwall.sources.landing import DropFolders, DropSource, LandingTables, conform
 from pitwall.sources.schemas import DATASETS, FACTS, SNAPSHOTS, RawDataset, dataset
@@ -20,5 +22,5 @@ __all__ = [
     "DropSource", "DropFolders", "LandingTables",
     "scan_all_drops", "scan_csv_folder", "scan_csv_header", "scan_dataset", "scan_dated_batch",
     "scan_json_folder", "scan_json_lines", "scan_json_multiline", "scan_json_nested",
-    "scan_permissive",
+    "scan_permissive", "scan_table_name", "scan_table_path",
 ]
