@@ -15,7 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.plans import approx, dominance, graph, laps, model, quality, seasons
+from pitwall.plans import approx, dominance, graph, laps, model, models, quality, seasons
 from pitwall.plans.pipeline import Lakehouse
 from pitwall.plans.state import DropState
 from pitwall.session import run_folder
@@ -400,3 +400,25 @@ def constructor_history(spark: SparkSession, landing_dir: str) -> DataFrame:
 def driver_history(spark: SparkSession, landing_dir: str) -> DataFrame:
     lake = lakehouse(spark, landing_dir, "driver_history")
     return lake.build_history("drivers")
+
+
+# -------------------------------------------------------------------- models
+
+
+def retirement_risk_model(spark: SparkSession, landing_dir: str) -> DataFrame:
+    st = current_state(spark, landing_dir)
+    return models.retirement_risk(st.results(), st.race_facts())
+
+
+def finish_position_model(spark: SparkSession, landing_dir: str) -> DataFrame:
+    st = current_state(spark, landing_dir)
+    return models.finish_position(st.results(), st.qualifying(), st.race_facts())
+
+
+def pit_strategy_clusters(spark: SparkSession, landing_dir: str) -> DataFrame:
+    st = current_state(spark, landing_dir)
+    return models.pit_strategy_clusters(st.pit_stops(), st.results(), st.race_facts())
+
+
+def driver_strength_model(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return models.driver_strength(current_state(spark, landing_dir).results())
