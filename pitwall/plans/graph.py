@@ -14,12 +14,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Iterations between lineage cuts in the iterative jobs.
+CHECKPOINT_EVERY = 5
+
+
 def _cut(df: DataFrame) -> DataFrame:
     """Materialises an iteration and cuts its lineage in the checkpoint folder."""
     return df.checkpoint(eager=True)
 
 
-def driver_pagerank(results: DataFrame, damping: float = 0.85, tol: float = 1e-12,
+def driver_pagerank(results: DataFrame, damping: float = 0.85, tol: float = 1e-11,
                     max_iter: int = 300) -> DataFrame:
     """PageRank over "who finished ahead of whom".
 
@@ -42,23 +46,32 @@ def driver_pagerank(results: DataFrame, damping: float = 0.85, tol: float = 1e-1
     upto = Window.partitionBy("race_id").orderBy("position").rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    for _ in range(max_iter):
+    dangling = pr.where(F.col("out_w") == 0).agg(F.sum("score")).first()[0] or 0.0
+    previous = None
+    for i in range(1, max_iter + 1):
         share = F.when(F.col("out_w") > 0, F.col("score") / F.col("out_w")).otherwise(F.lit(0.0))
         e = entries.join(pr.select("driver_id", "out_w", "score"), on="driver_id").withColumn("c", share)
         received = e.select(
             "driver_id", (F.sum("c").over(by_race) - F.sum("c").over(upto)).alias("recv")
         ).groupBy("driver_id").agg(F.sum("recv").alias("recv"))
-        dangling = pr.where(F.col("out_w") == 0).agg(F.sum("score")).first()[0] or 0.0
         base = (1.0 - damping) / n + damping * dangling / n
         new = pr.join(received, on="driver_id", how="left").select(
             "driver_id", "out_w",
             (F.lit(base) + F.lit(damping) * F.coalesce(F.col("recv"), F.lit(0.0))).alias("score"),
             F.col("score").alias("__old"),
         )
-        new = _cut(new)
-        delta = new.agg(F.sum(F.abs(F.col("score") - F.col("__old")))).first()[0]
+        # Materialise the iteration; cut the lineage in the checkpoint folder every few rounds.
+        new = _cut(new) if i % CHECKPOINT_EVERY == 0 else new.persist()
+        stats = new.agg(
+            F.sum(F.abs(F.col("score") - F.col("__old"))).alias("delta"),
+            F.sum(F.when(F.col("out_w") == 0, F.col("score")).otherwise(F.lit(0.0))).alias("dangling"),
+        ).first()
+        if previous is not None:
+            previous.unpersist()
+        previous = new
         pr = new.drop("__old")
-        if delta is not None and delta < tol:
+        dangling = stats.dangling or 0.0
+        if stats.delta is not None and stats.delta < tol:
             break
     return pr.select("driver_id", "score")
 

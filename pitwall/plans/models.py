@@ -32,10 +32,10 @@ from pitwall.plans.laps import qualifying_times
 
 def _split_seasons(df: DataFrame, test_seasons: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Adds ``split``: the last ``test_seasons`` seasons are held out for evaluation."""
-    last = df.agg(F.max("race_year").alias("__last"))
-    tagged = df.join(F.broadcast(last), how="inner").withColumn(
-        "split", F.when(F.col("race_year") > F.col("__last") - test_seasons, "test").otherwise("train")
-    ).drop("__last")
+    last = df.agg(F.max("race_year")).first()[0]
+    tagged = df.withColumn(
+        "split", F.when(F.col("race_year") > F.lit(last - test_seasons), "test").otherwise("train")
+    )
     return tagged, tagged.where(F.col("split") == "train"), tagged.where(F.col("split") == "test")
 
 
@@ -56,10 +56,10 @@ def retirement_features(results: DataFrame, races: DataFrame) -> DataFrame:
     )
     team = _prior_rate(rows, "constructor_id", "not_classified", "team_prior_rate")
     circuit = _prior_rate(rows, "circuit_id", "not_classified", "circuit_prior_rate")
-    overall = rows.agg(F.avg("not_classified").alias("__base"))
+    overall = rows.agg(F.avg("not_classified")).first()[0]
     out = rows.join(team, on=["constructor_id", "race_year"], how="left").join(
         circuit, on=["circuit_id", "race_year"], how="left"
-    ).join(F.broadcast(overall), how="inner")
+    ).withColumn("__base", F.lit(overall))
     return out.select(
         "race_id", "driver_id", "constructor_id", "circuit_id", "race_year", "not_classified",
         F.coalesce("grid", F.lit(0.0)).alias("grid"),
@@ -100,12 +100,12 @@ def finish_features(results: DataFrame, qualifying: DataFrame, races: DataFrame)
         per = rows.groupBy(key, "race_year").agg(F.avg("position_order").alias(name))
         return per.select(key, (F.col("race_year") + 1).alias("race_year"), name)
 
-    mean_order = rows.agg(F.avg("position_order").alias("__base"))
+    mean_order = rows.agg(F.avg("position_order")).first()[0]
     out = (
         rows.join(gap, on=["race_id", "driver_id"], how="left")
         .join(form("driver_id", "driver_form"), on=["driver_id", "race_year"], how="left")
         .join(form("constructor_id", "team_form"), on=["constructor_id", "race_year"], how="left")
-        .join(F.broadcast(mean_order), how="inner")
+        .withColumn("__base", F.lit(mean_order))
     )
     return out.select(
         "race_id", "driver_id", "race_year", "position_order",

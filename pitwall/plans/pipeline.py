@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from functools import reduce
 
@@ -38,6 +39,25 @@ PROCESSED = "processed"
 PRESENTATION = "presentation"
 
 
+def run_concurrently(tasks: Sequence, workers: int = 8) -> None:
+    """Runs independent Spark jobs from a thread pool; the first failure is raised.
+
+    Each task writes its own table, so the jobs share nothing but the
+    cluster; Spark schedules them side by side.  Every task is waited for
+    before an error is raised, so no write is left running.
+    """
+    if len(tasks) <= 1:
+        for t in tasks:
+            t()
+        return
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        errors = [f.exception() for f in futures]
+    for e in errors:
+        if e is not None:
+            raise e
+
+
 def new_generation(base: str) -> str:
     """A fresh, uniquely named generation folder under ``base``."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
@@ -186,10 +206,15 @@ class Lakehouse:
         replace_table(merged, layer, spec)
         return self.table(name)
 
+    def load_datasets(self, file_date: str) -> None:
+        """Runs the eight loads of a drop; they touch different tables, so they run side by side."""
+        run_concurrently([
+            (lambda n=name: getattr(self, f"ingest_{n}")(file_date)) for name in model.PROCESSED_TABLES
+        ])
+
     def ingest_drop(self, file_date: str) -> DataFrame:
         """Loads all eight datasets of one drop; reports input and stored rows per dataset."""
-        for name in model.PROCESSED_TABLES:
-            getattr(self, f"ingest_{name}")(file_date)
+        self.load_datasets(file_date)
         parts = []
         for name in model.PROCESSED_TABLES:
             parts.append(_tagged_count(self.source.read(name, file_date), name, "input_rows"))
@@ -289,12 +314,15 @@ class Lakehouse:
 
         Any failure stops the drop before it is recorded as finished.
         """
-        for name in model.PROCESSED_TABLES:
-            getattr(self, f"ingest_{name}")(file_date)
-        self.refresh_race_results(file_date)
-        self.refresh_driver_standings(file_date)
-        self.refresh_constructor_standings(file_date)
-        self.refresh_calculated_race_results(file_date)
+        self.load_datasets(file_date)
+        run_concurrently([
+            lambda: self.refresh_race_results(file_date),
+            lambda: self.refresh_calculated_race_results(file_date),
+        ])
+        run_concurrently([
+            lambda: self.refresh_driver_standings(file_date),
+            lambda: self.refresh_constructor_standings(file_date),
+        ])
         if record:
             self.record_finished([file_date])
         return self.table_counts()
@@ -306,14 +334,18 @@ class Lakehouse:
         audit timestamps aside), but each table is written once.
         """
         state = self.state(until)
-        for name in tables:
-            if name in ("driver_standings", "constructor_standings") and "race_results" in tables:
-                # Standings are figures over the race results just written.
-                rows = self.table("race_results")
-                df = getattr(derive, name)(rows)
-            else:
-                df = state.table(name)
+        # Standings are figures over the race results, so with race results in
+        # the same backfill they are derived from the written table afterwards.
+        later = [n for n in tables if n in ("driver_standings", "constructor_standings")
+                 and "race_results" in tables]
+        first = [n for n in tables if n not in later]
+
+        def write(name: str, derived: bool) -> None:
+            df = getattr(derive, name)(self.table("race_results")) if derived else state.table(name)
             write_overwrite(df, self.layer_of(name), self.specs[name])
+
+        run_concurrently([(lambda n=n: write(n, False)) for n in first])
+        run_concurrently([(lambda n=n: write(n, True)) for n in later])
         if record:
             self.record_finished([d for d in self.drop_dates() if d <= until])
 

@@ -16,7 +16,8 @@ def _plan(df) -> str:
 @pytest.mark.parametrize("name", [
     "dominant_drivers", "top_teams_by_year", "gap_to_leader", "circuit_lap_records", "standings_by_round",
     "teammate_head_to_head", "points_rollup", "result_corrections", "dimension_changes", "late_arrivals",
-    "orphan_results", "youngest_winners", "lap_outliers", "sample_lap_times",
+    "orphan_results", "youngest_winners", "lap_outliers", "sample_lap_times", "finish_position_model",
+    "pit_strategy_clusters", "validate_drop", "drop_inventory", "season_summary",
 ])
 def test_batch_plans_stay_native(spark, small_dir, name):
     plan = _plan(getattr(entrypoints, name)(spark, small_dir))
