@@ -1,4 +1,4 @@
-"""Models judged on held-out seasons or on invented rows with a known answer."""
+"""Models evaluated on held-out seasons or on invented rows with a known answer."""
 
 from __future__ import annotations
 
