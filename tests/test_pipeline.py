@@ -48,14 +48,13 @@ def _result(rid, race, drv, team, pos, pts, fd):
             None, 0, "\\N", "\\N", 1, fd)
 
 
-@pytest.fixture()
-def invented(spark, scratch):
+def _invented_landing(spark, root, null_surname=False):
     def snap(d):
         races = [(1, 2023, 1, 1, "Opening", dt.date(2023, 3, 1), "14:00:00", "u", d),
                  (2, 2023, 2, 1, "Second", dt.date(2023, 4, 1), "\\N", "u", d)]
         circuits = [(1, "c", "Track", "Town", "Land", 0.0, 0.0, 1, "u", d)]
         drivers = [(10, "a", 1, "AAA", ("Ann", "Alpha"), dt.date(2000, 1, 1), "X", "u", d),
-                   (11, "b", 2, "BBB", ("Ben", "Beta"), dt.date(2001, 1, 1), "Y", "u", d)]
+                   (11, "b", 2, "BBB", ("Ben", None if null_surname else "Beta"), dt.date(2001, 1, 1), "Y", "u", d)]
         teams = [(100, "t1", "Team One", "X", "u", d), (101, "t2", "Team Two", "Y", "u", d)]
         return races, circuits, drivers, teams
 
@@ -72,13 +71,18 @@ def invented(spark, scratch):
     tables = {"races": (r1 + r2, RACES), "circuits": (c1 + c2, CIRCUITS), "drivers": (d1 + d2, DRIVERS),
               "constructors": (t1 + t2, TEAMS), "results": (results, RESULTS)}
     for name, (rows, ddl) in tables.items():
-        spark.createDataFrame(rows, ddl).write.parquet(f"{scratch}/landing/{name}.parquet")
+        spark.createDataFrame(rows, ddl).write.parquet(f"{root}/{name}.parquet")
     empty = {"pit_stops": "raceId BIGINT, driverId BIGINT, stop INT, lap INT, time STRING, duration STRING, milliseconds INT, file_date STRING",
              "lap_times": "raceId BIGINT, driverId BIGINT, lap INT, position INT, time STRING, milliseconds INT, file_date STRING",
              "qualifying": "qualifyId BIGINT, raceId BIGINT, driverId BIGINT, constructorId BIGINT, number INT, position INT, q1 STRING, q2 STRING, q3 STRING, file_date STRING"}
     for name, ddl in empty.items():
-        spark.createDataFrame([], ddl).write.parquet(f"{scratch}/landing/{name}.parquet")
-    lake = Lakehouse(spark, f"{scratch}/lake", LandingTables(spark, f"{scratch}/landing"))
+        spark.createDataFrame([], ddl).write.parquet(f"{root}/{name}.parquet")
+    return LandingTables(spark, root)
+
+
+@pytest.fixture()
+def invented(spark, scratch):
+    lake = Lakehouse(spark, f"{scratch}/lake", _invented_landing(spark, f"{scratch}/landing"))
     for d in (D1, D2):
         lake.process_drop(d)
     return lake
@@ -122,3 +126,55 @@ def test_sql_star_join_matches_the_dataframe_batch(spark, invented):
     sql = derive.calculated_batch_sql(spark, *args, file_date=D2)
     df = derive.calculated_batch(*args).where(f"file_date = '{D2}'").drop("file_date")
     assert sorted(map(tuple, sql.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_resume_after_a_stop_inside_a_drop_equals_an_uninterrupted_run(spark, odd_dir, scratch):
+    source = LandingTables(spark, odd_dir)
+    whole = Lakehouse(spark, f"{scratch}/whole", source)
+    dates = whole.drop_dates()
+    whole.backfill(dates[-3])
+    for d in dates[-2:]:
+        whole.process_drop(d)
+    stopped = Lakehouse(spark, f"{scratch}/stopped", source)
+    stopped.backfill(dates[-3])
+    for name in model.PROCESSED_TABLES:
+        getattr(stopped, f"ingest_{name}")(dates[-2])
+    stopped.refresh_race_results(dates[-2])
+    stopped.resume()
+    for name in model.ALL_TABLES:
+        assert _rows(stopped.table(name)) == _rows(whole.table(name)), name
+    assert stopped.finished_drops() == dates
+
+
+def test_upsert_reads_only_the_touched_partitions(spark, scratch):
+    from pitwall.storage import Layer
+    from pitwall.storage.tables import _touched
+
+    spec = model.table_specs(10)["lap_times"]
+    layer = Layer(spark, scratch, "t")
+    ddl = "race_id BIGINT, driver_id BIGINT, lap INT, position INT, time STRING, milliseconds INT, ingestion_date TIMESTAMP"
+    rows = [(r, 1, 1, 1, "1:00.000", 60000, None) for r in range(0, 100, 7)]
+    from pitwall.storage import upsert_rows
+
+    upsert_rows(spark.createDataFrame(rows, ddl), layer, spec)
+    batch = spec.conform(spark.createDataFrame([(21, 1, 2, 1, "1:00.000", 60000, None)], ddl))
+    touched = _touched(layer, spec, batch, [2])
+    plan = touched._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "race_bucket" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert sorted(r.race_id for r in touched.collect()) == [21, 28]
+
+
+def test_resume_does_not_add_null_name_rows_twice(spark, scratch):
+    source = _invented_landing(spark, f"{scratch}/landing", null_surname=True)
+    whole = Lakehouse(spark, f"{scratch}/whole", source)
+    for d in (D1, D2):
+        whole.process_drop(d)
+    stopped = Lakehouse(spark, f"{scratch}/stopped", source)
+    stopped.process_drop(D1)
+    for name in model.PROCESSED_TABLES:
+        getattr(stopped, f"ingest_{name}")(D2)
+    stopped.refresh_race_results(D2)
+    stopped.resume()
+    assert whole.table("race_results").where("driver_name IS NULL").count() == 2
+    for name in model.ALL_TABLES:
+        assert _rows(stopped.table(name)) == _rows(whole.table(name)), name
