@@ -36,7 +36,9 @@ def driver_pagerank(results: DataFrame, damping: float = 0.85, tol: float = 1e-1
     """
     entries = results.where(F.col("position").isNotNull()).select("race_id", "driver_id", "position")
     ahead = F.rank().over(Window.partitionBy("race_id").orderBy("position")) - 1
-    entries = _cut(entries.withColumn("ahead", ahead))
+    # Hash-partitioned by race once; the checkpoint keeps that partitioning, so
+    # every round's per-race window runs without shuffling the entries again.
+    entries = _cut(entries.repartition("race_id").withColumn("ahead", ahead))
     nodes = _cut(entries.groupBy("driver_id").agg(F.sum("ahead").cast("double").alias("out_w")))
     n = nodes.count()
     if n == 0:
