@@ -312,6 +312,11 @@ def standings_by_round(spark: SparkSession, landing_dir: str) -> DataFrame:
     return seasons.standings_by_round(st.results(), st.race_facts())
 
 
+def season_points_progression(spark: SparkSession, landing_dir: str) -> DataFrame:
+    st = current_state(spark, landing_dir)
+    return seasons.season_points_progression(st.results(), st.race_facts())
+
+
 def leader_changes(spark: SparkSession, landing_dir: str) -> DataFrame:
     st = current_state(spark, landing_dir)
     return seasons.leader_changes(st.results(), st.race_facts())

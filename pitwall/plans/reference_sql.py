@@ -19,7 +19,7 @@ COMPLETE = (
     "lap_position_changes", "laps_led", "lap_outliers", "pit_stop_summary",
     "team_pit_performance", "qualifying_times", "grid_penalties", "pole_positions",
     "race_winners", "driver_career", "constructor_career", "season_summary", "points_rollup",
-    "standings_by_round", "leader_changes", "grid_gains", "teammate_head_to_head",
+    "standings_by_round", "season_points_progression", "leader_changes", "grid_gains", "teammate_head_to_head",
     "youngest_winners", "circuit_summary", "validate_drop", "quarantine_results",
     "orphan_results", "result_corrections", "dimension_changes", "constructor_history",
     "driver_history", "drop_inventory", "lap_totals_check", "late_arrivals",

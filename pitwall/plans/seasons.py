@@ -104,6 +104,24 @@ def standings_by_round(results: DataFrame, races: DataFrame) -> DataFrame:
     )
 
 
+def season_points_progression(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Per season and driver, running points after each of the driver's races, in race order.
+
+    One array per (season, driver) for trend charts; an array holds one entry
+    per race the driver took part in that season, so its size is bounded by a
+    season's length.
+    """
+    sbr = standings_by_round(results, races).join(races.select("race_id", "race_date"), on="race_id")
+    per_race = sbr.groupBy("race_year", "driver_id", "race_date", "race_id").agg(
+        F.max("points_to_date").alias("points_to_date")
+    )
+    steps = F.sort_array(F.collect_list(F.struct("race_date", "race_id", "points_to_date")))
+    return per_race.groupBy("race_year", "driver_id").agg(steps.alias("__steps")).select(
+        "race_year", "driver_id", F.transform("__steps", lambda s: s["points_to_date"]).alias("points"),
+        F.size("__steps").cast("long").alias("races"),
+    )
+
+
 def leader_changes(results: DataFrame, races: DataFrame) -> DataFrame:
     """Per season: races, lead changes and the leader after the last race.
 

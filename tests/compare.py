@@ -23,6 +23,8 @@ def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple)) or (hasattr(v, "ndim") and getattr(v, "ndim", 0) == 1):
+        return tuple(_norm(x) for x in list(v))
     if isinstance(v, bool):
         return v
     if isinstance(v, float):
