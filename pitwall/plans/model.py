@@ -261,28 +261,38 @@ def conform_results_raw(raw: DataFrame, source_label: str, as_of: Column) -> Dat
     )
 
 
-def conform_pit_stops(raw: DataFrame, as_of: Column, keep_drop: bool = False) -> DataFrame:
-    """Exact repeats count once; ids renamed; ``duration`` stays text."""
+def conform_pit_stops(raw: DataFrame, as_of: Column, keep_drop: bool = False,
+                      dedupe: bool = True) -> DataFrame:
+    """Exact repeats count once; ids renamed; ``duration`` stays text.
+
+    ``dedupe=False`` skips the repeat removal for callers that keep one row
+    per key anyway (a latest-row-per-key pick collapses exact repeats).
+    """
     cols = [
         F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"),
         "stop", "lap", "time", "duration", "milliseconds", as_of.alias("ingestion_date"),
     ]
-    return raw.distinct().select(*cols, *(["file_date"] if keep_drop else []))
+    rows = raw.distinct() if dedupe else raw
+    return rows.select(*cols, *(["file_date"] if keep_drop else []))
 
 
-def conform_lap_times(raw: DataFrame, as_of: Column, keep_drop: bool = False) -> DataFrame:
+def conform_lap_times(raw: DataFrame, as_of: Column, keep_drop: bool = False,
+                      dedupe: bool = True) -> DataFrame:
     """Split files delivered twice give exact repeats; they count once."""
     cols = [
         F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"),
         "lap", "position", "time", "milliseconds", as_of.alias("ingestion_date"),
     ]
-    return raw.distinct().select(*cols, *(["file_date"] if keep_drop else []))
+    rows = raw.distinct() if dedupe else raw
+    return rows.select(*cols, *(["file_date"] if keep_drop else []))
 
 
-def conform_qualifying(raw: DataFrame, as_of: Column, keep_drop: bool = False) -> DataFrame:
+def conform_qualifying(raw: DataFrame, as_of: Column, keep_drop: bool = False,
+                       dedupe: bool = True) -> DataFrame:
     cols = [
         F.col("qualifyId").alias("qualify_id"), F.col("raceId").alias("race_id"),
         F.col("driverId").alias("driver_id"), F.col("constructorId").alias("constructor_id"),
         "number", "position", "q1", "q2", "q3", as_of.alias("ingestion_date"),
     ]
-    return raw.distinct().select(*cols, *(["file_date"] if keep_drop else []))
+    rows = raw.distinct() if dedupe else raw
+    return rows.select(*cols, *(["file_date"] if keep_drop else []))

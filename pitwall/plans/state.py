@@ -109,15 +109,15 @@ class DropState:
         ).drop("__latest")
 
     def pit_stops(self) -> DataFrame:
-        df = model.conform_pit_stops(self.raw("pit_stops"), self.as_of, keep_drop=True)
+        df = model.conform_pit_stops(self.raw("pit_stops"), self.as_of, keep_drop=True, dedupe=False)
         return latest_by_key(df, ["race_id", "driver_id", "stop"]).drop("file_date")
 
     def lap_times(self) -> DataFrame:
-        df = model.conform_lap_times(self.raw("lap_times"), self.as_of, keep_drop=True)
+        df = model.conform_lap_times(self.raw("lap_times"), self.as_of, keep_drop=True, dedupe=False)
         return latest_by_key(df, ["race_id", "driver_id", "lap"]).drop("file_date")
 
     def qualifying(self) -> DataFrame:
-        df = model.conform_qualifying(self.raw("qualifying"), self.as_of, keep_drop=True)
+        df = model.conform_qualifying(self.raw("qualifying"), self.as_of, keep_drop=True, dedupe=False)
         return latest_by_key(df, ["qualify_id", "race_id"]).drop("file_date")
 
     # ------------------------------------------------------ presentation
