@@ -8,11 +8,11 @@ have equal anchors at equal places.  Neighbouring windows with one anchor form a
 run, about one for each 45 bytes.  Runs with an anchor of their own hold nothing
 repeated.  Of runs with the same bytes all but the first are repeats as a whole.
 Only first runs that share an anchor with different bytes around it are compared
-window by window.  Exact copies of a document are settled before all that.
+window by window.
 
 Odd input: a null text counts as empty; texts shorter than a window keep all
-bytes; rows with one id are ordered by text; null ids come first; an empty table
-gives an empty result.
+bytes; rows with one id are one document, of which no row repeats another; null
+ids come first and are one document too; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -78,16 +78,19 @@ def compare_windows(docs: DataFrame, runs: DataFrame) -> DataFrame:
     """(place, start, n) of the windows in ``runs`` that an earlier run with the same anchor also holds."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for place, text, found in zip(batch["place"], batch["text"], batch["runs"]):
+        for batch in by_length(batches, chars=1 << 18):
+            parts = []
+            for place, text, anchor, start, n in zip(batch["place"], batch["text"], batch["anchors"], batch["starts"], batch["ns"]):
                 data = text.encode("utf-8", "surrogatepass")
-                out += [(r["anchor"], place, r["start"], r["n"], data[r["start"]:r["start"] + r["n"] - 1 + WINDOW]) for r in found]
-            yield pd.DataFrame(out, columns=["anchor", "place", "start", "n", "bytes"])
+                held = [data[a:b] for a, b in zip(start.tolist(), (start + n - 1 + WINDOW).tolist())]
+                parts.append(pd.DataFrame({"anchor": anchor, "place": place, "start": start, "n": n, "bytes": held}))
+            yield pd.concat(parts)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last, seen = None, np.empty(0, dtype=np.uint64)  # the windows so far of the anchor that a batch ends with
         for batch in batches:
+            again = (batch[["anchor", "place", "start"]] == batch[["anchor", "place", "start"]].shift()).all(axis=1)
+            batch = batch[~again]  # rows with one id
             if batch.empty:
                 continue
             data, n = np.frombuffer(b"".join(batch["bytes"]), dtype=np.uint8), batch["n"].to_numpy().astype(np.int64)
@@ -110,7 +113,8 @@ def compare_windows(docs: DataFrame, runs: DataFrame) -> DataFrame:
             yield pd.DataFrame({"place": batch["place"].to_numpy()[row[first]], "start": batch["start"].to_numpy()[row[first]] + offset[first],
                                 "n": np.diff(np.concatenate((first, [len(row)])))})
 
-    wanted = runs.groupBy("place").agg(F.collect_list(F.struct("anchor", "start", "n")).alias("runs"))
+    wanted = runs.groupBy("place").agg(F.collect_list(F.struct("anchor", "start", "n")).alias("r")).select(
+        "place", F.col("r.anchor").alias("anchors"), F.col("r.start").alias("starts"), F.col("r.n").alias("ns"))
     parts = docs.select("place", "text").join(wanted, "place").mapInPandas(cut, "anchor bigint, place bigint, start int, n int, bytes binary")
     return (parts.repartition("anchor").sortWithinPartitions("anchor", "place", "start").mapInPandas(compare, "place bigint, start int, n int"))
 
@@ -118,33 +122,26 @@ def compare_windows(docs: DataFrame, runs: DataFrame) -> DataFrame:
 def remove_repeats(docs: DataFrame, scratch: str) -> DataFrame:
     """Per document its bytes, the removed ones, their maximal runs, and the digest of what is left; ``scratch`` is a new folder."""
     spark = docs.sparkSession
-    text = F.coalesce("text", F.lit(""))
-    order = F.coalesce(F.col("doc_id"), F.lit(-(1 << 62)))
-    keyed = docs.select("doc_id", order.alias("place"), text.alias("text"), F.xxhash64(text).alias("a"), F.hash(text, F.lit(1)).alias("b"))
-    firsts = keyed.groupBy("a", "b").agg(F.min("place").alias("first"))
-    firsts.write.parquet(f"{scratch}/firsts")
-    firsts = spark.read.parquet(f"{scratch}/firsts")
-    distinct = keyed.join(firsts.select(F.col("first").alias("place"), "a", "b"), ["place", "a", "b"], "left_semi").select("place", "text")
+    place = F.coalesce(F.col("doc_id"), F.lit(-(1 << 62)))
+    keyed = docs.select("doc_id", place.alias("place"), F.coalesce("text", F.lit("")).alias("text"))
 
     same, around = Window.partitionBy("anchor", "content").orderBy("place", "start"), Window.partitionBy("anchor")
-    runs = (find_runs(distinct).repartition("anchor").withColumn("nth", F.row_number().over(same))
+    runs = (find_runs(keyed).repartition("anchor").withColumn("nth", F.rank().over(same))
             .withColumn("mixed", F.min("content").over(around) != F.max("content").over(around))
             .where("nth > 1 or mixed").select("place", "anchor", "start", "n", (F.col("nth") > 1).alias("whole")))
     runs.write.parquet(f"{scratch}/runs")
     runs = spark.read.parquet(f"{scratch}/runs")
-    windows = runs.where("whole").select("place", "start", "n").union(compare_windows(distinct, runs.where("not whole")))
-    covered = windows.groupBy("place").agg(F.collect_list(F.struct("start", "n")).alias("windows"))
+    windows = runs.where("whole").select("place", "start", "n").union(compare_windows(keyed, runs.where("not whole")))
+    covered = windows.groupBy("place").agg(F.collect_list(F.struct("start", "n")).alias("w")).select(
+        "place", F.col("w.start").alias("starts"), F.col("w.n").alias("ns"))
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in by_length(batches):
             out = []
-            for doc_id, text, copy, found in zip(batch["doc_id"].astype(object), batch["text"], batch["copy"], batch["windows"]):
+            for doc_id, text, start, n in zip(batch["doc_id"].astype(object), batch["text"], batch["starts"], batch["ns"]):
                 data = np.frombuffer(text.encode("utf-8", "surrogatepass"), dtype=np.uint8)
                 change = np.zeros(len(data) + 1, dtype=np.int32)
-                if copy and len(data) >= WINDOW:
-                    change[0] = 1
-                elif found is not None:
-                    start, n = np.array([(w["start"], w["n"]) for w in found]).T
+                if start is not None:
                     np.add.at(change, start, 1)
                     np.add.at(change, start + n - 1 + WINDOW, -1)
                 gone = np.cumsum(change[:-1]) > 0
@@ -152,10 +149,7 @@ def remove_repeats(docs: DataFrame, scratch: str) -> DataFrame:
                             int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(len(gone) > 0 and gone[0]), hashlib.sha256(data[~gone].tobytes()).hexdigest()))
             yield pd.DataFrame(out, columns=[c.split()[0] for c in RESULT_SCHEMA.split(", ")]).astype({"doc_id": "Int64"})
 
-    copies = keyed.select("place", "a", "b").join(firsts, ["a", "b"]).where("place != first").select("place", F.lit(True).alias("copy"))
-    marks = covered.join(copies, "place", "full")
-    return keyed.select("doc_id", "place", "text").join(marks, "place", "left").select(
-        "doc_id", "text", F.coalesce("copy", F.lit(False)).alias("copy"), "windows").mapInPandas(remove, RESULT_SCHEMA)
+    return keyed.join(covered, "place", "left").select("doc_id", "text", "starts", "ns").mapInPandas(remove, RESULT_SCHEMA)
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
