@@ -11,7 +11,7 @@ covers every text.
 Odd input: a null or empty text gets the score of a text without any known
 word; texts without spaces are one word; repeated rows are scored each for
 itself; an empty table gives an empty result.  Without labelled texts of both
-kinds there is nothing to learn and fitting fails with an error.
+kinds there is nothing to learn, and every text gets the share of toxic ones.
 """
 
 from __future__ import annotations
@@ -138,9 +138,8 @@ def choose_terms(sample: DataFrame, letters: np.ndarray, limit: int = TERMS) ->
         F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
     toxic, other = sample.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
     if not toxic or not other:
-        raise ValueError("toxic and other labelled texts are both needed")
-    rate = (F.col("toxic") + 0.5) / (F.col("toxic") + F.col("other") + 0.5 * (toxic + other) / toxic)
-    lift = rate * (toxic + other) / toxic
+        return {}
+    lift = (F.col("toxic") + 0.5) / toxic / ((F.col("other") + 0.5) / other)
     gain = F.col("toxic") * F.log(lift)
     rows = counts.where((F.col("toxic") >= 4) & (lift >= 4)).orderBy(gain.desc(), "term").limit(limit).collect()
     return {r["term"]: i for i, r in enumerate(rows)}
@@ -161,6 +160,9 @@ class ToxicityModel:
         texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
         known = choose_terms(texts, letters)
         size = len(known)
+        if not size:
+            share = texts.agg(F.avg("toxic")).first()[0] or 0.0
+            return cls(letters, known, np.zeros(0), math.log((share + 1e-3) / (1 - share + 1e-3)))
 
         def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             reader = TermReader(letters, known)
