@@ -4,8 +4,8 @@ A text is cut into paragraphs (lines, their sentences, and pieces of long
 sentences), and each distinct paragraph's 64-bit digest is added to three cells
 of a small table.  Subtracting two tables cancels what both texts share;
 peeling cells that hold a single digest then recovers the digests that differ.
-If a table is too full to peel, both texts are sketched again with twice the
-cells.  Likeness is shared over all distinct paragraphs.
+If a table is too full to peel, both texts are sketched again with more cells,
+at least twice as many.  Likeness is shared over all distinct paragraphs.
 
 Odd input: a null text counts as empty; two empty texts are alike (1.0), an
 empty and another text are not (0.0); an empty table gives an empty result;
@@ -94,7 +94,8 @@ def likeness(a: Sketch, b: Sketch, items_a: np.ndarray, items_b: np.ndarray) ->
     """Shared over all distinct digests of two texts, from their sketches; larger ones are made if these fail."""
     bits = a.bits
     while (differing := a.difference(b)) is None:
-        bits += 1
+        # At least twice the cells, and enough for two texts that share nothing.
+        bits = max(bits + 1, ((a.size + b.size) // 2).bit_length())
         a, b = Sketch.of(items_a, bits), Sketch.of(items_b, bits)
     total, apart = a.size + b.size, len(differing)
     return (total - apart) / (total + apart) if total else 1.0
