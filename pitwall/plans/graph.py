@@ -2,17 +2,21 @@
 
 Neither algorithm materialises driver pairs.  PageRank's edges ("b finished
 ahead of a in a race") are summed per race with a window over finishing
-positions; teammate components propagate minimum labels through the
-(team, season) groups instead of linking every two teammates.  Each iteration
+positions; teammates are linked to one driver of their (team, season) group
+instead of to each other.  Each iteration
 is a DataFrame; its lineage is cut with ``checkpoint()`` (reliable, in the
 session's checkpoint folder) so long loops do not grow the plan.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.operators.components import connected_components
+from pitwall.session import run_folder
 
 # Iterations between lineage cuts in the iterative jobs.
 CHECKPOINT_EVERY = 5
@@ -23,8 +27,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def driver_pagerank(results: DataFrame, damping: float = 0.85, tol: float = 1e-11,
-                    max_iter: int = 300) -> DataFrame:
+def driver_pagerank(results: DataFrame, damping: float = 0.85, tol: float = 1e-11) -> DataFrame:
     """PageRank over "who finished ahead of whom".
 
     Edge weight w(a, b) counts races where both are classified and b finished
@@ -50,7 +53,7 @@ def driver_pagerank(results: DataFrame, damping: float = 0.85, tol: float = 1e-1
     )
     dangling = pr.where(F.col("out_w") == 0).agg(F.sum("score")).first()[0] or 0.0
     previous = None
-    for i in range(1, max_iter + 1):
+    for i in count(1):  # each round shrinks the error by the damping factor
         share = F.when(F.col("out_w") > 0, F.col("score") / F.col("out_w")).otherwise(F.lit(0.0))
         e = entries.join(pr.select("driver_id", "out_w", "score"), on="driver_id").withColumn("c", share)
         received = e.select(
@@ -78,35 +81,20 @@ def driver_pagerank(results: DataFrame, damping: float = 0.85, tol: float = 1e-1
     return pr.select("driver_id", "score")
 
 
-def teammate_components(results: DataFrame, races: DataFrame, max_iter: int = 1000) -> DataFrame:
+def teammate_components(results: DataFrame, races: DataFrame) -> DataFrame:
     """Connected groups of drivers linked by sharing a team in a season.
 
-    Each driver starts labelled with its own id; every round, a (team, season)
-    group takes the smallest label of its members and each driver the smallest
-    label of its groups.  The fixed point labels every driver with the smallest
-    id of its component.  ``races`` maps ``race_id`` to ``race_year``.
+    Every driver of a team and season is linked to its smallest driver id, which
+    joins them as well as all pairs would.  ``races`` maps ``race_id`` to ``race_year``.
     """
-    members = results.join(races.select("race_id", "race_year"), on="race_id").select(
+    members = _cut(results.join(races.select("race_id", "race_year"), on="race_id").select(
         "driver_id", "constructor_id", "race_year"
-    ).distinct()
-    members = _cut(members)
-    labels = _cut(members.select("driver_id").distinct().withColumn("label", F.col("driver_id")))
-    for _ in range(max_iter):
-        groups = members.join(labels, on="driver_id").groupBy("constructor_id", "race_year").agg(
-            F.min("label").alias("group_label")
-        )
-        offered = members.join(groups, on=["constructor_id", "race_year"]).groupBy("driver_id").agg(
-            F.min("group_label").alias("offer")
-        )
-        new = labels.join(offered, on="driver_id", how="left").select(
-            "driver_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("__moved"),
-        )
-        new = _cut(new)
-        moved = new.where("__moved").limit(1).count()
-        labels = new.drop("__moved")
-        if not moved:
-            break
+    ).distinct())
+    teams = members.groupBy("constructor_id", "race_year").agg(F.min("driver_id").alias("a"))
+    links = members.join(teams, on=["constructor_id", "race_year"]).select("a", F.col("driver_id").alias("b"))
+    groups = connected_components(links, run_folder(results.sparkSession, "teammates"))
+    labels = members.select("driver_id").distinct().join(groups, F.col("driver_id") == F.col("node"), "left").select(
+        "driver_id", F.coalesce("component", "driver_id").alias("label"))
     size = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(size, on="label").select(
         "driver_id", F.col("label").alias("component_id"), "component_size"

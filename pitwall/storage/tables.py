@@ -241,7 +241,8 @@ def _touched(layer: Layer, spec: TableSpec, source: DataFrame, parts: list | Non
         parts = [v for v in values if v is not None]
         null_part = len(parts) < len(values)
     if len(parts) > MAX_LISTED_PARTITIONS:
-        return target.join(source.select(p.column).distinct(), on=p.column, how="left_semi")
+        touched = source.select(F.col(p.column).alias("__touched")).distinct()
+        return target.join(touched, F.col(p.column).eqNullSafe(F.col("__touched")), how="left_semi")
     cond = F.col(p.column).isin(parts) if parts else F.lit(False)
     if null_part:
         cond = cond | F.col(p.column).isNull()

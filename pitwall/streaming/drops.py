@@ -37,15 +37,14 @@ from pitwall.sources import dataset
 from pitwall.storage import Partitioning, TableSpec, drop_partitions_append, upsert_rows
 
 
-def incoming_stream(spark: SparkSession, incoming: str, name: str,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of dataset ``name`` from ``<incoming>/<name>/file_date=<date>/`` files."""
+def incoming_stream(spark: SparkSession, incoming: str, name: str) -> DataFrame:
+    """A stream of dataset ``name`` from ``<incoming>/<name>/file_date=<date>/`` files.
+
+    A micro-batch takes all files that have arrived, so no drop is split over two of them.
+    """
     spec = dataset(name)
     schema = T.StructType(spec.schema.fields + [T.StructField("file_date", T.StringType())])
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{incoming.rstrip('/')}/{name}")
+    return spark.readStream.schema(schema).parquet(f"{incoming.rstrip('/')}/{name}")
 
 
 def _drop_applier(lake: Lakehouse, log: str, apply: Callable[[DataFrame, list[str]], None]):
