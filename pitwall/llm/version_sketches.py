@@ -111,7 +111,10 @@ def with_successor(docs: DataFrame, columns: list[str], order: str = "doc_id") -
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(*columns).withColumn("place", F.coalesce(F.col(order).cast("double"), F.lit(float("-1e300"))))
     cuts = rows.where(F.col(order).isNotNull()).approxQuantile("place", [i / n for i in range(1, n)], 0.2 / n) if n > 1 else []
-    rows = Bucketizer(splits=[-float("inf"), *sorted(set(cuts)), float("inf")], inputCol="place", outputCol="range").transform(rows)
+    if cuts:
+        rows = Bucketizer(splits=[-float("inf"), *sorted(set(cuts)), float("inf")], inputCol="place", outputCol="range").transform(rows)
+    else:
+        rows = rows.withColumn("range", F.lit(0.0))
     # One line for each range: its first place, and the range before it.
     heads = rows.groupBy("range").agg(F.min("place").alias("head"))
     line, every = Window.orderBy("range"), Window.partitionBy()
