@@ -16,8 +16,9 @@ Upserts are set-based Spark jobs: the stored rows of the touched partitions
 are anti-joined (or outer-joined) with the input, the merged rows are staged
 to a folder, and only then are the touched partitions swapped in with a
 dynamic partition overwrite.  A failure before the swap leaves the table as
-it was, and re-running the same load gives the same table.  There is one
-writer per table at a time.
+it was.  A marker names the complete staged rows for as long as the swap lasts;
+if it is interrupted, the next access to the table finishes it first.  There is
+one writer per table at a time.
 """
 
 from __future__ import annotations
@@ -119,8 +120,43 @@ class Layer:
         name = spec if isinstance(spec, str) else spec.name
         return f"{self.root}/{name}"
 
-    def exists(self, spec: TableSpec | str) -> bool:
-        return path_exists(self.spark, f"{self.path(spec)}/_SUCCESS")
+    def exists(self, spec: TableSpec) -> bool:
+        """Whether the table is stored; an interrupted swap is finished first."""
+        self.finish_swaps(spec)
+        return path_exists(self.spark, self.path(spec))
+
+    def finish_swaps(self, spec: TableSpec) -> None:
+        """Puts staged rows in place whose swap was begun and not finished.
+
+        Their folder stays: only the run that made a folder deletes it.
+        """
+        fs, folder = _fs(self.spark, f"{self.root}/_staging/{spec.name}")
+        if not fs.exists(folder):
+            return
+        names = {status.getPath().getName() for status in fs.listStatus(folder)}
+        for name in sorted(names):
+            run, _, mode = name.partition(".")
+            if mode in ("whole", "parts") and f"{run}.done" not in names:
+                stage = f"{self.root}/_staging/{spec.name}/{run}"
+                if run in names:
+                    self.put_in_place(spec, stage, whole=mode == "whole")
+                self.mark(f"{stage}.done")
+
+    def put_in_place(self, spec: TableSpec, stage: str, whole: bool) -> None:
+        """Replaces the table, or the partitions that were staged, with the staged rows."""
+        fs, path = _fs(self.spark, self.path(spec))
+        if not fs.exists(path):
+            if not fs.rename(_fs(self.spark, stage)[1], path):
+                raise OSError(f"could not move {stage} to {self.path(spec)}")
+            return
+        w = self.spark.read.schema(spec.stored_schema).parquet(stage).write.mode("overwrite").format("parquet")
+        if spec.partitioning is not None:
+            w = w.option("partitionOverwriteMode", "static" if whole else "dynamic").partitionBy(spec.partitioning.column)
+        w.save(self.path(spec))
+
+    def mark(self, path: str) -> None:
+        fs, hpath = _fs(self.spark, path)
+        fs.create(hpath, True).close()
 
     def read(self, spec: TableSpec, keep_partition: bool = False) -> DataFrame:
         """Reads a stored table with its declared schema (no type inference)."""
@@ -157,7 +193,7 @@ def _writer(df: DataFrame, spec: TableSpec):
 
 def write_overwrite(df: DataFrame, layer: Layer, spec: TableSpec) -> None:
     """Creates or wholly replaces a table; partitions absent from ``df`` disappear."""
-    _writer(spec.conform(df), spec).save(layer.path(spec))
+    _swap_in(spec.conform(df), layer, spec, whole=True)
 
 
 write_partitioned = write_overwrite
@@ -174,7 +210,7 @@ def overwrite_partitions(df: DataFrame, layer: Layer, spec: TableSpec) -> None:
     if not layer.exists(spec):
         write_overwrite(df, layer, spec)
         return
-    _writer(spec.conform(df), spec).option("partitionOverwriteMode", "dynamic").save(layer.path(spec))
+    _swap_in(spec.conform(df), layer, spec)
 
 
 # --------------------------------------------------------------- key checks
@@ -249,16 +285,17 @@ def _touched(layer: Layer, spec: TableSpec, source: DataFrame, parts: list | Non
     return target.where(cond)
 
 
-def _swap_in(merged: DataFrame, layer: Layer, spec: TableSpec) -> None:
-    """Stages merged rows, then replaces the touched partitions from the stage."""
+def _swap_in(merged: DataFrame, layer: Layer, spec: TableSpec, whole: bool = False) -> None:
+    """Stages merged rows, then replaces the table or its touched partitions from the stage."""
+    whole = not layer.exists(spec) or whole
     stage = layer.staging_path(spec)
     _writer(merged, spec).save(stage)
-    staged = layer.spark.read.schema(spec.stored_schema).parquet(stage)
-    w = staged.write.mode("overwrite").format("parquet")
-    if spec.partitioning is not None:
-        w = w.option("partitionOverwriteMode", "dynamic").partitionBy(spec.partitioning.column)
-    w.save(layer.path(spec))
-    layer.remove_staging(stage)
+    pending = f"{stage}.{'whole' if whole else 'parts'}"
+    layer.mark(pending)
+    layer.put_in_place(spec, stage, whole)
+    layer.mark(f"{stage}.done")
+    for path in (stage, pending, f"{stage}.done"):
+        layer.remove_staging(path)
 
 
 def replace_table(df: DataFrame, layer: Layer, spec: TableSpec) -> None:
@@ -267,11 +304,7 @@ def replace_table(df: DataFrame, layer: Layer, spec: TableSpec) -> None:
     The rows are staged first, so the old files are only replaced once the
     new ones are complete.
     """
-    merged = spec.conform(df)
-    if not layer.exists(spec):
-        _writer(merged, spec).save(layer.path(spec))
-        return
-    _swap_in(merged, layer, spec)
+    _swap_in(spec.conform(df), layer, spec)
 
 
 def rewrite_table(df: DataFrame, layer: Layer, spec: TableSpec) -> None:
@@ -280,11 +313,7 @@ def rewrite_table(df: DataFrame, layer: Layer, spec: TableSpec) -> None:
     Unlike :func:`replace_table`, partitions absent from ``df`` disappear: the
     staged rows replace the table with a static overwrite.
     """
-    stage = layer.staging_path(spec)
-    _writer(spec.conform(df), spec).save(stage)
-    staged = layer.spark.read.schema(spec.stored_schema).parquet(stage)
-    _writer(staged, spec).save(layer.path(spec))
-    layer.remove_staging(stage)
+    _swap_in(spec.conform(df), layer, spec, whole=True)
 
 
 def upsert_rows(
@@ -312,7 +341,7 @@ def upsert_rows(
         if check:
             _raise_on_bad_keys(profile, keys, f"upsert into {spec.name}")
         if not layer.exists(spec):
-            _writer(source, spec).save(layer.path(spec))
+            _swap_in(source, layer, spec)
             return
         parts = list(profile.parts) if (p is not None and profile is not None and profile.parts is not None) else []
         null_part = bool(p is not None and profile is not None and profile.null_part)
@@ -331,7 +360,7 @@ def drop_partitions_append(df: DataFrame, layer: Layer, spec: TableSpec, match:
     """
     source = spec.conform(df)
     if not layer.exists(spec):
-        _writer(source, spec).save(layer.path(spec))
+        _swap_in(source, layer, spec)
         return
     target = _touched(layer, spec, source)
     kept = target.join(source.select(*match).distinct(), on=list(match), how="left_anti")
@@ -389,7 +418,4 @@ def upsert_columns(
             v = F.when(both, on_match).when(only_s, on_insert).otherwise(F.col(f"t__{c}"))
         out.append(v.cast(f.dataType).alias(c))
     merged = spec.conform(j.select(*out))
-    if not exists:
-        _writer(merged, spec).save(layer.path(spec))
-        return
     _swap_in(merged, layer, spec)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -125,3 +126,21 @@ def test_overwrite_partitions_keeps_other_partitions_and_rewrite_drops_them(spar
     assert sorted(tuple(r) for r in layer.read(spec).collect()) == [(2020, "a"), (2021, "c")]
     rewrite_table(layer.read(spec).where("race_year = 2021"), layer, spec)
     assert sorted(tuple(r) for r in layer.read(spec).collect()) == [(2021, "c")]
+
+
+@pytest.mark.parametrize("write, kept", [(upsert_rows, {(1, 1): "new", (2, 1): "b", (30, 1): "c"}), (rewrite_table, {(1, 1): "new"})])
+def test_interrupted_swap_is_finished_on_next_access(spark, scratch, monkeypatch, write, kept):
+    layer = Layer(spark, scratch, "processed")
+    upsert_rows(spark.createDataFrame([(1, 1, "a"), (2, 1, "b"), (30, 1, "c")], ROWS), layer, SPEC)
+
+    def stop(self, spec, stage, whole):
+        """Stops the way a lost driver would: the first bucket is gone and its replacement is not there yet."""
+        shutil.rmtree(f"{self.path(spec)}/race_bucket=0")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Layer, "put_in_place", stop)
+        with pytest.raises(RuntimeError):
+            write(spark.createDataFrame([(1, 1, "new")], ROWS), layer, SPEC)
+    assert _state(Layer(spark, scratch, "processed")) == kept
+    assert _state(layer) == kept
