@@ -214,31 +214,31 @@ def top_teams_by_year(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def fastest_laps(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return laps.fastest_laps(current_state(spark, landing_dir).lap_times())
+    return laps.fastest_laps(current_state(spark, landing_dir).lap_times("milliseconds"))
 
 
 def circuit_lap_records(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return laps.circuit_lap_records(current_state(spark, landing_dir).current_laps_with_races())
+    return laps.circuit_lap_records(current_state(spark, landing_dir).current_laps_with_races("milliseconds"))
 
 
 def driver_race_pace(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return laps.driver_race_pace(current_state(spark, landing_dir).lap_times())
+    return laps.driver_race_pace(current_state(spark, landing_dir).lap_times("milliseconds"))
 
 
 def gap_to_leader(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return laps.gap_to_leader(current_state(spark, landing_dir).lap_times())
+    return laps.gap_to_leader(current_state(spark, landing_dir).lap_times("milliseconds"))
 
 
 def lap_position_changes(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return laps.lap_position_changes(current_state(spark, landing_dir).lap_times())
+    return laps.lap_position_changes(current_state(spark, landing_dir).lap_times("position"))
 
 
 def laps_led(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return laps.laps_led(current_state(spark, landing_dir).current_laps_with_races())
+    return laps.laps_led(current_state(spark, landing_dir).current_laps_with_races("position"))
 
 
 def lap_outliers(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return laps.lap_outliers(current_state(spark, landing_dir).lap_times())
+    return laps.lap_outliers(current_state(spark, landing_dir).lap_times("milliseconds"))
 
 
 def pit_stop_summary(spark: SparkSession, landing_dir: str) -> DataFrame:

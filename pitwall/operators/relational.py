@@ -106,27 +106,21 @@ def distinct_values(df: DataFrame, column: str) -> DataFrame:
     return df.select(column).distinct()
 
 
-def _packed_order(order: Sequence[str | Column], rest: Sequence[str]) -> Column:
-    """Order struct: the requested order, then every other column as a tie-break."""
-    cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    return F.struct(*cols, *[F.col(c) for c in rest])
-
-
 def pick_one_per_key(
     df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], highest: bool = False
 ) -> DataFrame:
     """One row per key: the row lowest (or highest) in ``order``, deterministic on ties.
 
-    Written as a hash aggregate with ``min_by`` / ``max_by`` rather than a
-    window, so rows are combined map-side before the shuffle and a hot key
-    never has to be held whole by one task.
+    The smallest or largest struct of the order and then every other column is
+    the row itself, so each row is carried once.  As an aggregate rather than a
+    window it combines rows before the shuffle, and no task holds a hot key whole.
     """
     rest = [c for c in df.columns if c not in keys]
-    packed = F.struct(*[F.col(c) for c in rest])
-    ordering = _packed_order(order, rest)
-    pick = F.max_by(packed, ordering) if highest else F.min_by(packed, ordering)
-    agg = df.groupBy(*keys).agg(pick.alias("__row"))
-    return agg.select(*[F.col(c) if c in keys else F.col(f"__row.{c}").alias(c) for c in df.columns])
+    first = [(F.col(o) if isinstance(o, str) else o).alias(f"__order{i}") for i, o in enumerate(order)]
+    packed = F.struct(*first, *[c for c in rest if c not in order])
+    agg = df.groupBy(*keys).agg((F.max(packed) if highest else F.min(packed)).alias("__row"))
+    place = {o: f"__order{i}" for i, o in enumerate(order) if isinstance(o, str)}
+    return agg.select(*[F.col(c) if c in keys else F.col(f"__row.{place.get(c, c)}").alias(c) for c in df.columns])
 
 
 def dedupe_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:

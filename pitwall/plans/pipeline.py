@@ -331,9 +331,12 @@ class Lakehouse:
         """Writes the tables as they stand after every drop up to ``until``, set-wise.
 
         Equivalent to processing those drops one by one in date order (the
-        audit timestamps aside), but each table is written once.
+        audit timestamps aside), but each table is written once.  Bad merge keys
+        in any of the drops stop the run before anything is written.
         """
         state = self.state(until)
+        facts = [n for n in ("results", "pit_stops", "lap_times", "qualifying") if n in tables]
+        run_concurrently([(lambda n=n: state.check_drop_keys(n, self.specs[n].keys)) for n in facts])
         # Standings are figures over the race results, so with race results in
         # the same backfill they are derived from the written table afterwards.
         later = [n for n in tables if n in ("driver_standings", "constructor_standings")

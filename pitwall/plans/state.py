@@ -20,6 +20,8 @@ analyses read.  Tests check it against the sequential pipeline.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ from pitwall.functions import audit_timestamp
 from pitwall.operators import latest_by_key
 from pitwall.plans import derive, model
 from pitwall.sources import DropSource, dataset
+from pitwall.storage.tables import MergeKeyError
 
 
 class DropState:
@@ -112,14 +115,31 @@ class DropState:
         df = model.conform_pit_stops(self.raw("pit_stops"), self.as_of, keep_drop=True, dedupe=False)
         return latest_by_key(df, ["race_id", "driver_id", "stop"]).drop("file_date")
 
-    def lap_times(self) -> DataFrame:
+    def lap_times(self, *columns: str) -> DataFrame:
+        """The current laps; with ``columns``, only those beside the key, so the scan reads no others."""
         df = model.conform_lap_times(self.raw("lap_times"), self.as_of, keep_drop=True, dedupe=False)
-        return latest_by_key(df, ["race_id", "driver_id", "lap"]).drop("file_date")
+        keys = ["race_id", "driver_id", "lap"]
+        if columns:
+            df = df.select(*keys, *columns, "file_date")
+        return latest_by_key(df, keys).drop("file_date")
 
     def qualifying(self) -> DataFrame:
         df = model.conform_qualifying(self.raw("qualifying"), self.as_of, keep_drop=True, dedupe=False)
         return latest_by_key(df, ["qualify_id", "race_id"]).drop("file_date")
 
+    def check_drop_keys(self, name: str, keys: Sequence[str]) -> None:
+        """Raises if a drop of a fact table has a NULL key, or different rows for one key."""
+        if name == "results":
+            rows = self.result_batches(["result_id", "race_id", "driver_id"])
+        else:
+            rows = getattr(model, f"conform_{name}")(self.raw(name), self.as_of, keep_drop=True, dedupe=False)
+        rest = [c for c in rows.columns if c not in (*keys, "file_date", "ingestion_date")]
+        digest = F.xxhash64(*rest, *[F.col(c).isNull() for c in rest])
+        per_key = rows.groupBy("file_date", *keys).agg(F.min(digest).alias("low"), F.max(digest).alias("high"))
+        missing = " or ".join(f"{k} is null" for k in keys)
+        for row in per_key.where(f"low != high or {missing}").take(1):
+            raise MergeKeyError(f"{name}: NULL or conflicting merge key {list(keys)} in drop {row.file_date}")
+
     # ------------------------------------------------------ presentation
 
     def race_results(self) -> DataFrame:
@@ -183,9 +203,9 @@ class DropState:
         )
         return self.results().join(races, on="race_id", how="inner")
 
-    def current_laps_with_races(self) -> DataFrame:
+    def current_laps_with_races(self, *columns: str) -> DataFrame:
         races = self.latest_listing("races").select(
             F.col("raceId").alias("race_id"), F.col("year").alias("race_year"),
             F.col("circuitId").alias("circuit_id"),
         )
-        return self.lap_times().join(races, on="race_id", how="inner")
+        return self.lap_times(*columns).join(races, on="race_id", how="inner")
