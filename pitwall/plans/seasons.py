@@ -126,34 +126,35 @@ def leader_changes(results: DataFrame, races: DataFrame) -> DataFrame:
     """Per season: races, lead changes and the leader after the last race.
 
     The leader after a race is the best (points, wins, lowest driver id) over
-    every driver's running totals.  Running totals never fall while points are
-    non-negative, so the best key over all (driver, race so far) pairs is the
-    best over drivers' latest totals: a running maximum over one row per race,
-    with no driver-by-race product.  Negative points would break that premise,
-    so they stop the job instead of giving a wrong leader.
+    every driver's running totals.  A total holds from its race up to the
+    driver's next one.  Such a span is made of at most two aligned blocks of
+    races of each power of two; a block keeps the best total that spans it, and
+    a race takes the best of the blocks it lies in.  Totals may fall, as points
+    can be taken away, and rows grow with the logarithm of a season's length.
     """
-    if results.where(F.col("points") < 0).limit(1).count():
-        raise ValueError("leader_changes needs non-negative points")
-    sbr = standings_by_round(results, races)
-    dated = races.select("race_id", "race_date")
-    key = F.struct(
-        F.col("points_to_date"), F.col("wins_to_date"), (-F.col("driver_id")).alias("neg_id")
-    )
-    per_race = sbr.groupBy("race_year", "race_id").agg(F.max(key).alias("best")).join(
-        dated, on="race_id"
-    )
-    order = Window.partitionBy("race_year").orderBy("race_date", "race_id")
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    led = per_race.select(
-        "race_year", "race_id", "race_date", F.max("best").over(running).alias("lead")
-    )
-    led = led.withColumn("__prev", F.lag("lead").over(order))
-    changed = F.col("__prev").isNotNull() & (F.col("lead.neg_id") != F.col("__prev.neg_id"))
-    last = F.max_by(F.col("lead"), F.struct("race_date", "race_id"))
+    key = F.struct("points_to_date", "wins_to_date", (-F.col("driver_id")).alias("neg_id"))
+    totals = standings_by_round(results, races).groupBy("race_year", "race_id", "driver_id").agg(F.max(key).alias("best"))
+    season = Window.partitionBy("race_year")
+    places = totals.select("race_year", "race_id").distinct().join(races.select("race_id", "race_date"), on="race_id").select(
+        "race_year", "race_id", F.row_number().over(season.orderBy("race_date", "race_id")).alias("place"),
+        F.count(F.lit(1)).over(season).alias("races"),
+    )
+    following = F.lead("place").over(Window.partitionBy("race_year", "driver_id").orderBy("place"))
+    spans = totals.join(places, on=["race_year", "race_id"]).withColumn("end", F.coalesce(following, F.col("races") + 1))
+    widths = F.expr("explode(transform(sequence(0, cast(log2(races + 1) as int)), k -> shiftleft(1L, k)))")
+    blocks = spans.withColumn("width", widths).selectExpr(
+        "race_year", "best", "width", "(place + width - 1) div width as low", "end div width as high"
+    ).where("low < high").withColumn(
+        "block", F.expr("explode(array(if(low % 2 = 1, low, null), if(high % 2 = 1, high - 1, null)))")
+    ).groupBy("race_year", "width", "block").agg(F.max("best").alias("best"))
+    led = places.withColumn("width", widths).withColumn("block", F.expr("place div width")).join(
+        blocks, on=["race_year", "width", "block"]
+    ).groupBy("race_year", "place").agg(F.max("best").alias("lead"))
+    led = led.withColumn("__before", F.lag("lead.neg_id").over(season.orderBy("place")))
     out = led.groupBy("race_year").agg(
         F.count(F.lit(1)).alias("races"),
-        conditional_count(changed).alias("leader_changes"),
-        last.alias("__final"),
+        conditional_count(F.col("lead.neg_id") != F.col("__before")).alias("leader_changes"),
+        F.max_by("lead", "place").alias("__final"),
     )
     return out.select(
         "race_year", "races", "leader_changes",
