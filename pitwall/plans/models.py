@@ -39,6 +39,23 @@ def _split_seasons(df: DataFrame, test_seasons: int) -> tuple[DataFrame, DataFra
     return tagged, tagged.where(F.col("split") == "train"), tagged.where(F.col("split") == "test")
 
 
+def _training_mean(df: DataFrame, column: str, test_seasons: int) -> float | None:
+    """The mean of a label over the training seasons, to fill in for entries without history."""
+    return _split_seasons(df, test_seasons)[1].agg(F.avg(column)).first()[0]
+
+
+def _with_start(rows: DataFrame) -> DataFrame:
+    """Adds ``start``, the place on the grid, and ``pit_lane``.
+
+    A start from the pit lane (grid 0 or none) is one place behind the last grid slot of the race.
+    """
+    pit_lane = F.coalesce("grid", F.lit(0)) <= 0
+    last = F.coalesce(F.max("grid").over(Window.partitionBy("race_id")), F.lit(0))
+    return rows.withColumns({
+        "start": F.when(pit_lane, last + 1).otherwise(F.col("grid")).cast("double"), "pit_lane": pit_lane.cast("double"),
+    })
+
+
 def _prior_rate(df: DataFrame, key: str, flag: str, name: str) -> DataFrame:
     """Per (key, season), the rate of ``flag`` over the key's earlier seasons (NULL if none)."""
     per = df.groupBy(key, "race_year").agg(F.sum(flag).alias("__hits"), F.count(F.lit(1)).alias("__n"))
@@ -48,21 +65,21 @@ def _prior_rate(df: DataFrame, key: str, flag: str, name: str) -> DataFrame:
     )
 
 
-def retirement_features(results: DataFrame, races: DataFrame) -> DataFrame:
-    rows = results.join(races.select("race_id", "race_year", "circuit_id"), on="race_id").select(
+def retirement_features(results: DataFrame, races: DataFrame, test_seasons: int = 3) -> DataFrame:
+    rows = _with_start(results).join(races.select("race_id", "race_year", "circuit_id"), on="race_id").select(
         "race_id", "driver_id", "constructor_id", "circuit_id", "race_year",
-        F.col("grid").cast("double").alias("grid"),
+        "start", "pit_lane",
         F.col("position").isNull().cast("double").alias("not_classified"),
     )
     team = _prior_rate(rows, "constructor_id", "not_classified", "team_prior_rate")
     circuit = _prior_rate(rows, "circuit_id", "not_classified", "circuit_prior_rate")
-    overall = rows.agg(F.avg("not_classified")).first()[0]
+    overall = _training_mean(rows, "not_classified", test_seasons)
     out = rows.join(team, on=["constructor_id", "race_year"], how="left").join(
         circuit, on=["circuit_id", "race_year"], how="left"
     ).withColumn("__base", F.lit(overall))
     return out.select(
         "race_id", "driver_id", "constructor_id", "circuit_id", "race_year", "not_classified",
-        F.coalesce("grid", F.lit(0.0)).alias("grid"),
+        "start", "pit_lane",
         F.coalesce("team_prior_rate", "__base").alias("team_prior_rate"),
         F.coalesce("circuit_prior_rate", "__base").alias("circuit_prior_rate"),
     )
@@ -70,13 +87,13 @@ def retirement_features(results: DataFrame, races: DataFrame) -> DataFrame:
 
 def retirement_risk(results: DataFrame, races: DataFrame, test_seasons: int = 3) -> DataFrame:
     """Held-out entries with their label and predicted risk of not being classified."""
-    rows, train, test = _split_seasons(retirement_features(results, races), test_seasons)
+    rows, train, test = _split_seasons(retirement_features(results, races, test_seasons), test_seasons)
     stages = [
         StringIndexer(inputCols=["constructor_id", "circuit_id"], outputCols=["team_ix", "circuit_ix"],
                       handleInvalid="keep"),
         OneHotEncoder(inputCols=["team_ix", "circuit_ix"], outputCols=["team_vec", "circuit_vec"],
                       handleInvalid="keep"),
-        VectorAssembler(inputCols=["grid", "race_year", "team_prior_rate", "circuit_prior_rate",
+        VectorAssembler(inputCols=["start", "pit_lane", "race_year", "team_prior_rate", "circuit_prior_rate",
                                    "team_vec", "circuit_vec"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=False),
         LogisticRegression(featuresCol="features", labelCol="not_classified", regParam=0.01),
@@ -89,9 +106,10 @@ def retirement_risk(results: DataFrame, races: DataFrame, test_seasons: int = 3)
     )
 
 
-def finish_features(results: DataFrame, qualifying: DataFrame, races: DataFrame) -> DataFrame:
-    rows = results.join(races.select("race_id", "race_year"), on="race_id").select(
-        "race_id", "driver_id", "constructor_id", "race_year", "grid",
+def finish_features(results: DataFrame, qualifying: DataFrame, races: DataFrame,
+                    test_seasons: int = 3) -> DataFrame:
+    rows = _with_start(results).join(races.select("race_id", "race_year"), on="race_id").select(
+        "race_id", "driver_id", "constructor_id", "race_year", "grid", "start", "pit_lane",
         F.col("position_order").cast("double").alias("position_order"),
     )
     gap = qualifying_times(qualifying).groupBy("race_id", "driver_id").agg(F.min("gap_ms").alias("gap_ms"))
@@ -100,7 +118,7 @@ def finish_features(results: DataFrame, qualifying: DataFrame, races: DataFrame)
         per = rows.groupBy(key, "race_year").agg(F.avg("position_order").alias(name))
         return per.select(key, (F.col("race_year") + 1).alias("race_year"), name)
 
-    mean_order = rows.agg(F.avg("position_order")).first()[0]
+    mean_order = _training_mean(rows, "position_order", test_seasons)
     out = (
         rows.join(gap, on=["race_id", "driver_id"], how="left")
         .join(form("driver_id", "driver_form"), on=["driver_id", "race_year"], how="left")
@@ -109,7 +127,7 @@ def finish_features(results: DataFrame, qualifying: DataFrame, races: DataFrame)
     )
     return out.select(
         "race_id", "driver_id", "race_year", "position_order",
-        F.coalesce(F.col("grid").cast("double"), F.lit(0.0)).alias("grid"),
+        F.coalesce(F.col("grid").cast("double"), F.lit(0.0)).alias("grid"), "start", "pit_lane",
         F.col("gap_ms").isNull().cast("double").alias("no_time"),
         F.coalesce(F.col("gap_ms").cast("double") / 1000.0, F.lit(0.0)).alias("gap_s"),
         F.coalesce("driver_form", "__base").alias("driver_form"),
@@ -120,8 +138,8 @@ def finish_features(results: DataFrame, qualifying: DataFrame, races: DataFrame)
 def finish_position(results: DataFrame, qualifying: DataFrame, races: DataFrame,
                     test_seasons: int = 3) -> DataFrame:
     """Held-out entries with their finishing order and the model's prediction."""
-    rows, train, test = _split_seasons(finish_features(results, qualifying, races), test_seasons)
-    assembler = VectorAssembler(inputCols=["grid", "no_time", "gap_s", "driver_form", "team_form"],
+    rows, train, test = _split_seasons(finish_features(results, qualifying, races, test_seasons), test_seasons)
+    assembler = VectorAssembler(inputCols=["start", "pit_lane", "no_time", "gap_s", "driver_form", "team_form"],
                                 outputCol="features")
     lr = LinearRegression(featuresCol="features", labelCol="position_order", regParam=0.01)
     model = Pipeline(stages=[assembler, lr]).fit(train)
@@ -134,15 +152,16 @@ def finish_position(results: DataFrame, qualifying: DataFrame, races: DataFrame,
 def strategy_features(stops: DataFrame, results: DataFrame, races: DataFrame) -> DataFrame:
     """One row per (race, driver) with stops: strategy shape relative to race length."""
     length = results.groupBy("race_id").agg(F.max("laps").alias("race_laps"))
-    per = stops.groupBy("race_id", "driver_id").agg(
-        F.count(F.lit(1)).alias("stops"), F.min("lap").alias("first_lap"), F.max("lap").alias("last_lap")
+    before = F.lag("lap", 1, 0).over(Window.partitionBy("race_id", "driver_id").orderBy("lap"))
+    per = stops.withColumn("stint", F.col("lap") - before).groupBy("race_id", "driver_id").agg(
+        F.max("stint").alias("longest"), F.count(F.lit(1)).alias("stops"), F.min("lap").alias("first_lap"), F.max("lap").alias("last_lap")
     )
     rows = per.join(length, on="race_id").join(races.select("race_id", "circuit_id"), on="race_id").where(
         F.col("race_laps") > 0
     )
     return rows.select(
         "race_id", "driver_id", "circuit_id", F.col("stops").cast("double").alias("stops"),
-        (F.col("race_laps") / (F.col("stops") + 1) / F.col("race_laps")).alias("stint_share"),
+        (F.greatest("longest", F.col("race_laps") - F.col("last_lap")) / F.col("race_laps")).alias("longest_stint"),
         (F.col("first_lap") / F.col("race_laps")).alias("first_stop"),
         (F.col("last_lap") / F.col("race_laps")).alias("last_stop"),
     )
@@ -153,7 +172,7 @@ def pit_strategy_clusters(stops: DataFrame, results: DataFrame, races: DataFrame
     """Common strategies per circuit: for each (circuit, cluster), its entries and mean shape."""
     rows = strategy_features(stops, results, races)
     stages = [
-        VectorAssembler(inputCols=["stops", "stint_share", "first_stop", "last_stop"], outputCol="raw"),
+        VectorAssembler(inputCols=["stops", "longest_stint", "first_stop", "last_stop"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True),
         KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed),
     ]

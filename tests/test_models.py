@@ -62,3 +62,21 @@ def test_strategy_clusters_cover_every_entry_once(spark, odd_dir):
     assert out.agg(F.sum("entries")).first()[0] == feats.count()
     shares = out.groupBy("circuit_id").agg(F.sum("share").alias("s")).collect()
     assert all(abs(r.s - 1.0) < 1e-9 for r in shares)
+
+
+def test_fill_values_ignore_held_out_seasons_and_the_pit_lane_starts_last(spark):
+    # Invented entries: nobody retires before the held-out season, where everybody does.
+    rows = [(race, driver, driver, driver - 1, None if race == 4 else driver, driver, 50)
+            for race in range(1, 5) for driver in (1, 2, 3)]
+    races = spark.createDataFrame([(r, 2000 + r, r) for r in range(1, 5)], "race_id BIGINT, race_year INT, circuit_id BIGINT")
+    feats = models.retirement_features(spark.createDataFrame(rows, RESULTS), races, test_seasons=1).collect()
+    assert {r.circuit_prior_rate for r in feats} == {0.0}
+    assert {(r.driver_id, r.start, r.pit_lane) for r in feats} == {(1, 3.0, 1.0), (2, 1.0, 0.0), (3, 2.0, 0.0)}
+
+
+def test_longest_stint_counts_the_start_and_the_finish(spark):
+    stops = spark.createDataFrame([(1, 1, 10), (1, 1, 40), (1, 2, 12)], "race_id BIGINT, driver_id BIGINT, lap INT")
+    results = spark.createDataFrame([(1, 1, 1, 1, 1, 1, 50)], RESULTS)
+    races = spark.createDataFrame([(1, 2000, 1)], "race_id BIGINT, race_year INT, circuit_id BIGINT")
+    feats = models.strategy_features(stops, results, races).collect()
+    assert {(r.driver_id, r.longest_stint) for r in feats} == {(1, 0.6), (2, 0.76)}
