@@ -1,12 +1,17 @@
 """Cross-entropy difference: how much more a text looks like a target domain than like the background.
 
-Two letter n-gram models of the same order and vocabulary are counted, one over
-the target texts and one over all texts.  A document's score is the mean over
-its symbols of the target model's loss minus the background model's: below 0
-the text is nearer to the target.  The larger background is smoothed by the
-same rule, so the models differ in their counts only.
-
-Odd input: a null or empty text has no symbols and null losses; a table without
+Two models of word pairs share one vocabulary: one counts the target texts, the
+other all texts.  A document's score is the mean over its words of the target
+model's loss minus the background model's: below 0 the text is nearer to the
+target.  Both are smoothed by the same rule, so they differ in their counts only.
+
+Words are runs of letters and digits in any script; punctuation marks and the
+characters of scripts without spaces are words of their own.  The counts are
+tables that grow with the corpus, and a document's distinct pairs are joined to
+them.  Pairs that make up at least one in ``COMMON`` words, which are ``COMMON``
+at most, are looked up where the text is read, so no task gathers a common pair.
+
+Odd input: a null or empty text has no words and null losses; a table without
 target texts gives a uniform target model; an empty table gives an empty
 result; repeated rows are counted and scored each for itself.
 """
@@ -20,46 +25,117 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import letter_grams as lg
 from pitwall.llm.batches import by_length
+from pitwall.llm.hashing import BASE, mix, span_hashes
+from pitwall.session import run_folder
 
-ORDER = 4
-SCORE_SCHEMA = "doc_id bigint, n_symbols long, target_loss double, background_loss double, difference double"
+COMMON = 1 << 20
+STRENGTH = 10.0  # words' worth of trust in the single-word model
+BLANK, WORD, ALONE = 0, 1, 2
 
 
-def fit_models(texts: DataFrame, order: int = ORDER) -> np.ndarray:
-    """Losses (-log p) of the target and the background model for every n-gram.
+def _kinds() -> np.ndarray:
+    """The kind of character that each first byte of UTF-8 begins."""
+    kinds = np.full(256, WORD, dtype=np.uint8)
+    kinds[:128] = [WORD if chr(c).isalnum() else BLANK if c <= 32 or c == 127 else ALONE for c in range(128)]
+    kinds[0xE2:0xEA] = kinds[0xEE:] = ALONE  # general punctuation, kana and Chinese characters, symbols
+    return kinds
 
-    ``texts`` has a text and the flag ``target`` of 0 or 1; all rows make up the background.
-    The driver receives at most 40**order rows of counts.
-    """
-    counts = np.zeros((2, lg.SIZE ** order), dtype=np.int64)
-    rows = lg.count_grams(texts.withColumn("background", F.lit(1)), order, ["target", "background"]).toArrow()
-    counts[:, rows["gram"].to_numpy()] = [rows["target"].to_numpy(), rows["background"].to_numpy()]
-    return np.stack([-lg.log_probabilities(c, order) for c in counts])
+
+KINDS = _kinds()
+
+
+def word_pairs(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word of the texts the number of its text, the hash of the word before it (0 at the start) and its own."""
+    coded = [t.lower().encode("utf-8", "surrogatepass") for t in texts]
+    data = np.frombuffer(b"\n".join(coded) + b"\n", dtype=np.uint8)
+    kinds = KINDS[data]
+    kinds[:-1][(data[:-1] == 0xE0) & (data[1:] >= 0xB8)] = ALONE  # Thai and Lao
+    later = np.flatnonzero((data & 0xC0) == 0x80)
+    for _ in range(3):  # the other bytes of a character are of its kind
+        kinds[later] = kinds[later - 1]
+    begins = (kinds == ALONE) | ((kinds == WORD) & (np.concatenate(([BLANK], kinds[:-1])) != WORD))
+    begins[later] = False
+    edges = np.flatnonzero(begins | (kinds == BLANK))
+    nth = np.flatnonzero(begins[edges])
+    starts, ends = edges[nth], edges[nth + 1]
+    words = span_hashes(data, starts, ends)
+    rows = np.searchsorted(np.cumsum([len(c) + 1 for c in coded]), starts, side="right")
+    before = np.concatenate((np.zeros(1, np.uint64), words))[:len(words)]
+    before[np.flatnonzero(np.diff(rows, prepend=-1))] = 0
+    return rows, before.view(np.int64), words.view(np.int64)
+
+
+def pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix((before.view(np.uint64) * np.uint64(BASE)) ^ word.view(np.uint64)).view(np.int64)
 
 
-def score_texts(docs: DataFrame, losses: np.ndarray, order: int = ORDER) -> DataFrame:
-    """Mean loss of each text under both models, and their difference."""
-    shared = docs.sparkSession.sparkContext.broadcast(losses)
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """(pair, before, word, target, background): how often each word pair stands in the target texts and in all."""
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        losses = shared.value
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in by_length(batches):
+            rows, before, words = word_pairs([t or "" for t in batch["text"]])
+            pairs, first, place = np.unique(pair_key(before, words), return_index=True, return_inverse=True)
+            target = np.bincount(place, batch["target"].to_numpy(dtype=float)[rows], len(pairs)).astype(np.int64)
+            yield pd.DataFrame({"pair": pairs, "before": before[first], "word": words[first], "target": target,
+                                "background": np.bincount(place, minlength=len(pairs))})
+
+    counted = texts.select("text", "target").mapInPandas(count, "pair long, before long, word long, target long, background long")
+    return counted.groupBy("pair").agg(*[F.max(c).alias(c) for c in ("before", "word")], *[F.sum(c).alias(c) for c in ("target", "background")])
+
+
+def fit_models(texts: DataFrame, scratch: str) -> DataFrame:
+    """(pair, n, target_loss, background_loss): count and losses (-log p) of every word pair under both models.
+
+    ``texts`` has a text and the flag ``target`` of 0 or 1; all rows make up the background.
+    ``scratch`` is a new folder for the tables.
+    """
+    spark, models = texts.sparkSession, ("target", "background")
+    count_pairs(texts).write.parquet(f"{scratch}/pairs")
+    pairs = spark.read.parquet(f"{scratch}/pairs")
+    sums = lambda key, name: pairs.groupBy(key).agg(*[F.sum(m).alias(f"{m}_{name}") for m in models])
+    sums("word", "word").write.parquet(f"{scratch}/words")
+    words = spark.read.parquet(f"{scratch}/words")
+    totals = words.agg(F.count("*").alias("size"), *[F.coalesce(F.sum(f"{m}_word"), F.lit(0)).alias(m) for m in models]).first()
+    joined = pairs.join(words, "word").join(sums("before", "before"), "before")
+
+    def loss(m: str):
+        single = (F.col(f"{m}_word") + 1) / F.lit(float(totals[m] + totals["size"]))
+        return -F.log((F.col(m) + STRENGTH * single) / (F.col(f"{m}_before") + STRENGTH))
+
+    joined.select("pair", F.col("background").alias("n"), *[loss(m).cast("float").alias(f"{m}_loss") for m in models]).write.parquet(f"{scratch}/losses")
+    return spark.read.parquet(f"{scratch}/losses")
+
+
+def score_texts(docs: DataFrame, losses: DataFrame) -> DataFrame:
+    """Mean loss of each text under both models, and their difference; ``losses`` has every word pair of the texts."""
+    least = (losses.agg(F.sum("n")).first()[0] or 0) / COMMON
+    common = losses.where(F.col("n") >= least).drop("n").toArrow().sort_by("pair")
+    shared = docs.sparkSession.sparkContext.broadcast([common[c].to_numpy() for c in common.column_names])
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """A row for each text with the sums of its common pairs, and one for each other pair in it."""
+        known, *tables = shared.value
         for batch in by_length(batches):
-            texts = [t or "" for t in batch["text"]]
-            lengths = np.array([len(t) for t in texts], dtype=np.int64)
-            symbols, starts = lg.encode_padded(texts, order)
-            codes, first = lg.grams(symbols, order), starts - order + 1
-            means = []
-            for table in losses:
-                sums = np.concatenate(([0.0], np.cumsum(table[codes], dtype=np.float64)))
-                with np.errstate(invalid="ignore"):
-                    means.append((sums[first + lengths] - sums[first]) / lengths)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_symbols": lengths, "target_loss": means[0],
-                                "background_loss": means[1], "difference": means[0] - means[1]})
-
-    scored = docs.select("doc_id", "text").mapInPandas(score, SCORE_SCHEMA)
-    return scored.select("doc_id", "n_symbols", *[F.nanvl(c, F.lit(None)).alias(c) for c in ("target_loss", "background_loss", "difference")])
+            rows, before, words = word_pairs([t or "" for t in batch["text"]])
+            pairs, size = pair_key(before, words), len(batch)
+            place = np.minimum(np.searchsorted(known, pairs), max(0, len(known) - 1))
+            found = known[place] == pairs if len(known) else np.zeros(len(pairs), dtype=bool)
+            sums = [np.bincount(rows[found], table[place[found]], size) for table in tables]
+            ids = batch["row"].to_numpy()
+            yield pd.DataFrame({"row": ids, "pair": mix(ids.view(np.uint64)).view(np.int64), "n": 0, "doc_id": batch["doc_id"].astype("Int64").array,
+                                "n_symbols": np.bincount(rows, minlength=size), "target": sums[0], "background": sums[1]})
+            rest = pd.DataFrame({"row": ids[rows[~found]], "pair": pairs[~found]}).groupby(["row", "pair"], sort=False).size().reset_index(name="n")
+            yield rest.assign(doc_id=pd.array([None] * len(rest), dtype="Int64"), n_symbols=0, target=0.0, background=0.0)
+
+    schema = "row long, pair long, n long, doc_id long, n_symbols long, target double, background double"
+    parts = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).mapInPandas(read, schema)
+    total = lambda m: F.sum(F.col(m) + F.when(F.col("n") > 0, F.col("n") * F.col(f"{m}_loss")).otherwise(0.0))
+    sums = parts.join(losses.where(F.col("n") < least).drop("n"), "pair", "left").groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.sum("n_symbols").alias("n_symbols"), total("target").alias("t"), total("background").alias("b"))
+    mean = lambda c: F.when(F.col("n_symbols") > 0, F.col(c) / F.col("n_symbols"))
+    return sums.select("doc_id", "n_symbols", mean("t").alias("target_loss"), mean("b").alias("background_loss"), (mean("t") - mean("b")).alias("difference"))
 
 
 def domain_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -67,4 +143,4 @@ def domain_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     good = spark.read.parquet(f"{sf_dir}/labels.parquet").where("quality = 1").select("doc_id").distinct()
     flagged = docs.select("doc_id", "text").join(good.withColumn("target", F.lit(1)), "doc_id", "left").fillna(0, ["target"])
-    return score_texts(docs, fit_models(flagged))
+    return score_texts(docs, fit_models(flagged, run_folder(spark, "domain_scores")))
