@@ -9,8 +9,9 @@ identifier, a key or an assignment.
 
 Everything is DataFrame operations.  A regular expression marks its matches in
 the text, and the lengths of the pieces between the marks give the positions.
-Linking is an interval join on cells as wide as the scope; spans of one kind
-never overlap, so a cell holds a bounded number of them.
+Linking is an interval join on cells as wide as the scope.  A candidate is in
+every cell it touches, a part also in those within the scope of either end;
+spans of one kind never overlap, so a cell holds a bounded number of them.
 
 Odd input: a null or empty text has no spans; rows with the same text share
 their links; an empty table gives an empty result.  Positions count code points.
@@ -65,16 +66,16 @@ def link_parts(parts: DataFrame, scope: int = 256) -> DataFrame:
     """Per text_key the weak candidates that have a complementary part within ``scope`` characters."""
     every = (parts.where((F.size("weak") > 0) & (F.size("weak") + F.size("strong") > 1)).dropDuplicates(["text_key"])
              .select("text_key", F.explode(F.concat("strong", "weak")).alias("span")).select("text_key", "span.*"))
-    cell = F.floor(F.col("start") / scope)
-    weak = every.where(F.col("kind").isin(*WEAK)).withColumn("cell", cell)
-    near = every.select(F.col("text_key").alias("other_key"), F.col("start").alias("other_start"), F.col("end").alias("other_end"),
-                        F.col("kind").alias("other_kind"), F.explode(F.array(cell - 1, cell, cell + 1)).alias("other_cell"))
+    cells = lambda reach: F.explode(F.sequence(F.floor((F.col("start") - reach) / scope), F.floor((F.col("end") + reach) / scope)))
+    weak = every.where(F.col("kind").isin(*WEAK)).withColumn("cell", cells(0))
+    near = every.where(F.col("kind").isin(*{k for kinds in COMPLEMENTS.values() for k in kinds})).select(F.col("text_key").alias("other_key"), F.col("start").alias("other_start"), F.col("end").alias("other_end"),
+                        F.col("kind").alias("other_kind"), cells(scope).alias("other_cell"))
     fits = F.lit(False)
     for kind, others in COMPLEMENTS.items():
         fits = fits | ((F.col("kind") == kind) & F.col("other_kind").isin(others))
     close = (F.col("other_start") - F.col("end") <= scope) & (F.col("start") - F.col("other_end") <= scope)
     return (weak.join(near, (F.col("text_key") == F.col("other_key")) & (F.col("cell") == F.col("other_cell")) & close & fits, "left_semi")
-            .groupBy("text_key").agg(F.collect_list(F.struct("start", "end", "kind")).alias("linked")))
+            .groupBy("text_key").agg(F.collect_set(F.struct("start", "end", "kind")).alias("linked")))
 
 
 def scan_credentials(docs: DataFrame, scratch: str, scope: int = 256) -> DataFrame:
