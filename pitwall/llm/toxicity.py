@@ -16,6 +16,7 @@ kinds there is nothing to learn, and every text gets the share of toxic ones.
 
 from __future__ import annotations
 
+import functools
 import math
 import re
 from collections import Counter
@@ -38,8 +39,15 @@ LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
               "@": "a", "$": "s", "!": "i", "|": "l", "+": "t", "€": "e"}
 EDGES = "#&*%$.,;:!?\"'()[]{}<>|~`^=+-_/\\"
 LETTERS = re.compile(r"[^\W\d_]+")
+TWICE = re.compile(r"([^\W\d_])\1")
 THRICE = re.compile(r"([^\W\d_])\1\1")
-GAPPED = re.compile(r"(?<!\S)(?:[^\W_][ .*_-]{1,2}){3,}[^\W_](?!\S)")
+SIGN = r"(?:[^\W_]|[@$!|+€])"
+GAPPED = re.compile(rf"(?<!\S)(?:{SIGN}[ .*_-]{{1,2}}){{2,}}{SIGN}(?![^\s.,;:!?'\")])")
+
+
+@functools.cache
+def letter_code(letter: str) -> int:
+    return int(lg.encode(letter)[0])
 
 
 def decode_word(word: str, model: np.ndarray) -> str:
@@ -53,7 +61,7 @@ def decode_word(word: str, model: np.ndarray) -> str:
         best: dict[tuple[int, int], tuple[float, str]] = {}
         for (a, b), (score, text) in paths.items():
             for letter in letters:
-                code = int(lg.encode(letter)[0])
+                code = letter_code(letter)
                 x, y, total = a, b, score
                 for n in range(1, min(length, 2) + 1):
                     total += float(model[(x * lg.SIZE + y) * lg.SIZE + code])
@@ -66,15 +74,21 @@ def decode_word(word: str, model: np.ndarray) -> str:
 
 
 def restored_words(word: str, model: np.ndarray) -> list[str]:
-    """The plain words in a lower-case stretch without spaces, disguises removed."""
-    if word.isalpha():
-        return [decode_word(word, model)] if THRICE.search(word) else [word]
-    core = word.rstrip(EDGES).lstrip(EDGES.replace("$", "").replace("|", ""))
-    if core.isalpha() and not THRICE.search(core):
-        return [core]
-    disguised = any(c in LOOKALIKES for c in core) and any(c.isalpha() for c in core)
+    """The plain words in a lower-case stretch without spaces, and what they are if they are disguised."""
+    core = word if word.isalpha() else word.rstrip(EDGES).lstrip(EDGES.replace("$", "").replace("|", ""))
     plain = LETTERS.findall(core)
-    return [decode_word(core, model), *plain] if disguised or THRICE.search(core) else plain
+    restored = [decode_word(w, model) for w in plain if TWICE.search(w)]
+    if not core.isalpha() and (any(c in LOOKALIKES for c in core) and plain or THRICE.search(core)):
+        restored.append(decode_word(core, model))
+    return plain + restored
+
+
+def lengthened(head: str, size: int = 4) -> set[str]:
+    """The first ``size`` letters of all words that come from words with this beginning by repeating letters."""
+    found = {""}
+    for letter in head:
+        found = {(f + letter * n)[:size] for f in found for n in range(1, size + 1)}
+    return found
 
 
 def terms(word: str) -> set[str]:
@@ -88,7 +102,9 @@ class TermReader:
     def __init__(self, model: np.ndarray, known: dict[str, int] | None = None, remembered: int = 500_000):
         self.model, self.known, self.remembered = model, known, remembered
         self.words: dict[str, frozenset] = {}
-        self.heads = None if known is None else {term.rstrip()[:4] for term in known}
+        self.heads = None if known is None else {h for term in known for h in lengthened(term.rstrip()[:4])}
+        if known is not None:  # a short word can have a sign among its first four
+            self.heads |= {h + sign for h in self.heads if len(h) == 3 for sign in EDGES}
 
     def _of_word(self, word: str) -> frozenset:
         found = {t for plain in restored_words(word, self.model) for t in terms(plain)}
@@ -97,9 +113,11 @@ class TermReader:
     def read(self, text: str | None) -> set:
         text = (text or "").lower()
         words = set(text.split())
-        if self.heads is not None and not THRICE.search(text):  # undisguised words without a known beginning have no term
+        if self.heads is not None:  # words of letters without a known beginning, repeated letters or not, have no term
             words = {w for w in words if w[:4] in self.heads or not w.rstrip(EDGES).isalpha()}
-        words.update(re.sub(r"[ .*_-]+", "", gapped) for gapped in GAPPED.findall(text))
+        for gapped in GAPPED.findall(text):
+            joined = re.sub(r"[ .*_-]+", "", gapped)
+            words.update((joined, joined[1:]) if joined[0] in "ai" else (joined,))  # "a" and "i" can be words before it
         if len(self.words) > self.remembered:
             self.words.clear()
         found: set = set()
