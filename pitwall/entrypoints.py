@@ -15,11 +15,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.plans import approx, dominance, graph, laps, model, models, quality, seasons
+from pitwall.plans import (
+    approx, dominance, features, graph, laps, model, models, publish, quality, repair, revisions, seasons, stints,
+)
 from pitwall.plans.pipeline import Lakehouse
 from pitwall.plans.state import DropState
 from pitwall.session import run_folder
-from pitwall.sources import LandingTables
+from pitwall.sources import DropFolders, LandingTables
 from pitwall.storage import TableSpec, write_overwrite
 
 SNAPSHOT_TABLES = ("circuits", "races", "constructors", "drivers")
@@ -107,6 +109,18 @@ def reload_result_partitions(spark: SparkSession, landing_dir: str) -> DataFrame
     return lake.reload_result_partitions(dates[-1], spec.name)
 
 
+def load_delivery_files(spark: SparkSession, delivery_dir: str) -> DataFrame:
+    """Loads every dated folder of CSV and JSON files, in date order; a profile of each stored column.
+
+    ``delivery_dir`` holds the folders as they were delivered, see
+    :class:`pitwall.sources.DropFolders`.
+    """
+    lake = Lakehouse(spark, run_folder(spark, "load_delivery_files"), DropFolders(spark, delivery_dir))
+    for d in lake.drop_dates():
+        lake.load_datasets(d)
+    return quality.profile_columns({n: lake.table(n).drop("ingestion_date") for n in model.PROCESSED_TABLES})
+
+
 # ------------------------------------------------------------ derived tables
 
 
@@ -175,6 +189,23 @@ def replay_drop(spark: SparkSession, landing_dir: str) -> DataFrame:
     return lake.replay(lake.drop_dates()[-1])
 
 
+def publish_catalog(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Makes the stored tables and the ranking views readable by name; rows behind each name."""
+    lake = lakehouse(spark, landing_dir, "publish_catalog")
+    lake.run_all()
+    return publish.publish_catalog(lake)
+
+
+def repair_scored_results(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Repairs the scored results left by all drops; every row added, removed or changed."""
+    tables = ("races", "constructors", "drivers", "results", "calculated_race_results")
+    lake, d = _before_last_drop(spark, landing_dir, "repair_scored_results", tables)
+    for name in ("races", "constructors", "drivers", "results"):
+        getattr(lake, f"ingest_{name}")(d)
+    lake.refresh_calculated_race_results(d)
+    return repair.repair_scored_results(lake)
+
+
 # ------------------------------------------------------------------ dominance
 
 
@@ -250,6 +281,16 @@ def team_pit_performance(spark: SparkSession, landing_dir: str) -> DataFrame:
     return laps.team_pit_performance(st.pit_stops(), st.results(), st.race_facts())
 
 
+def neutralised_periods(spark: SparkSession, landing_dir: str) -> DataFrame:
+    st = current_state(spark, landing_dir)
+    return stints.neutralised_periods(st.lap_times("milliseconds"), st.pit_stops())
+
+
+def stint_pace(spark: SparkSession, landing_dir: str) -> DataFrame:
+    st = current_state(spark, landing_dir)
+    return stints.stint_pace(st.lap_times("milliseconds"), st.pit_stops())
+
+
 def qualifying_times(spark: SparkSession, landing_dir: str) -> DataFrame:
     return laps.qualifying_times(current_state(spark, landing_dir).qualifying())
 
@@ -317,6 +358,10 @@ def season_points_progression(spark: SparkSession, landing_dir: str) -> DataFram
     return seasons.season_points_progression(st.results(), st.race_facts())
 
 
+def standings_revisions(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return revisions.standings_revisions(LandingTables(spark, landing_dir))
+
+
 def leader_changes(spark: SparkSession, landing_dir: str) -> DataFrame:
     st = current_state(spark, landing_dir)
     return seasons.leader_changes(st.results(), st.race_facts())
@@ -410,6 +455,11 @@ def driver_history(spark: SparkSession, landing_dir: str) -> DataFrame:
 # -------------------------------------------------------------------- models
 
 
+def entry_features(spark: SparkSession, landing_dir: str) -> DataFrame:
+    st = current_state(spark, landing_dir)
+    return features.entry_features(st.results(), st.race_facts())
+
+
 def retirement_risk_model(spark: SparkSession, landing_dir: str) -> DataFrame:
     st = current_state(spark, landing_dir)
     return models.retirement_risk(st.results(), st.race_facts())

@@ -10,6 +10,7 @@ a side is known to be under ``spark.sql.autoBroadcastJoinThreshold``.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -157,16 +158,24 @@ def having_min_count(df: DataFrame, count_column: str, minimum: int) -> DataFram
 # -------------------------------------------------------------------- windows
 
 
-def rank_within(df: DataFrame, partition: Sequence[str], order: Sequence[Column], name: str = "rank") -> DataFrame:
-    """Rank per partition; ties share a rank and leave a gap."""
-    w = Window.partitionBy(*partition).orderBy(*order)
-    return df.withColumn(name, F.rank().over(w))
+def rank_within(df: DataFrame, partition: Sequence[str], order: Sequence[str], name: str = "rank") -> DataFrame:
+    """Rank per partition, the highest values of ``order`` first and NULLs last; ties share a rank and leave a gap.
 
-
-def rank_global(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
-    """Unpartitioned rank.  Spark evaluates it in one task, so apply it only to
-    already aggregated, filtered rows (one per ranked entity)."""
-    return df.withColumn(name, F.rank().over(Window.orderBy(*order)))
+    Equal values are counted before they are ordered, so a task holds the
+    distinct values of a partition, not its rows.
+    """
+    keys = [*partition, *order]
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__count"))
+    above = Window.partitionBy(*partition).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    place = F.coalesce(F.sum("__count").over(above.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) + 1
+    places = counts.select(*[F.col(k).alias(f"__{k}") for k in keys], place.cast("int").alias(name))
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys])
+    return df.join(places, same).drop(*[f"__{k}" for k in keys])
+
+
+def rank_global(df: DataFrame, order: Sequence[str], name: str = "rank") -> DataFrame:
+    """Rank over all rows, as :func:`rank_within`; one task holds the distinct values."""
+    return rank_within(df, [], order, name)
 
 
 def top_k_with_ties(df: DataFrame, rank_column: str, k: int) -> DataFrame:

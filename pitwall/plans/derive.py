@@ -103,9 +103,7 @@ def _standings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.sum(F.col("points").cast("double")).alias("total_points"),
         conditional_count(F.col("position") == 1).alias("wins"),
     )
-    return rank_within(
-        agg, ["race_year"], [F.col("total_points").desc_nulls_last(), F.col("wins").desc()], "rank"
-    )
+    return rank_within(agg, ["race_year"], ["total_points", "wins"])
 
 
 def driver_standings(race_results: DataFrame) -> DataFrame:

@@ -58,11 +58,10 @@ def dominant_teams_era(df: DataFrame, first: int = 2011, last: int = 2020, min_r
 def ranked(df: DataFrame, key: str, rank_name: str, min_races: int) -> DataFrame:
     """Dominant entities with a global rank by their exact (unrounded) mean.
 
-    The rank runs after aggregation and the threshold, so the single task of
-    the unpartitioned window sees one row per ranked entity.
+    The rank runs after aggregation and the threshold, over the distinct means.
     """
     figs = _figures(df, [key]).where(F.col("total_races") >= F.lit(min_races))
-    out = rank_global(figs, [F.col("__mean").desc_nulls_last()], rank_name)
+    out = rank_global(figs, ["__mean"], rank_name)
     return out.select(key, "total_races", "total_points", "avg_points", rank_name).orderBy(
         F.col("avg_points").desc_nulls_last(), F.col(key)
     )

@@ -7,7 +7,7 @@ them are joins and aggregations; none collects rows to the driver.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -296,3 +296,20 @@ def late_arrivals(source: DropSource, race_dates: DataFrame, drop_dates: Sequenc
             ).select(F.lit(name).alias("dataset"), "file_date", "late_rows", "races")
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, filled values and distinct values of every column of the named tables.
+
+    Each table is read once; text is compared exactly.
+    """
+    parts = []
+    for name, df in tables.items():
+        figures = df.agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.array(*[F.struct(F.lit(c).alias("column_name"), F.count(c).alias("filled"),
+                               F.count_distinct(c).alias("distinct_values")) for c in df.columns]).alias("columns"),
+        )
+        parts.append(figures.select(F.lit(name).alias("dataset"), "row_count", F.inline("columns"))
+                     .select("dataset", "column_name", "row_count", "filled", "distinct_values"))
+    return reduce(DataFrame.unionByName, parts)

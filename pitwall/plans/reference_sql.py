@@ -23,6 +23,7 @@ COMPLETE = (
     "youngest_winners", "circuit_summary", "validate_drop", "quarantine_results",
     "orphan_results", "result_corrections", "dimension_changes", "constructor_history",
     "driver_history", "drop_inventory", "lap_totals_check", "late_arrivals",
+    "repair_scored_results", "standings_revisions", "entry_features", "neutralised_periods",
 )
 
 

@@ -206,7 +206,7 @@ def youngest_winners(results: DataFrame, races: DataFrame, drivers: DataFrame, k
         "race_id", "driver_id", "race_date", "dob",
         F.datediff("race_date", "dob").alias("age_days"),
     )
-    ranked = rank_global(aged, [F.col("age_days").asc()], "age_rank")
+    ranked = rank_global(aged.withColumn("youth", -F.col("age_days")), ["youth"], "age_rank")
     return top_k_with_ties(ranked, "age_rank", k)
 
 

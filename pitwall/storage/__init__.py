@@ -6,6 +6,8 @@ from pitwall.storage.catalog import (
     external_csv_table,
     external_json_table,
     external_table,
+    publish_folder,
+    publish_query,
     redefine_external_table,
     reset_layer,
     temp_view,
@@ -18,6 +20,7 @@ from pitwall.storage.tables import (
     check_merge_keys,
     drop_partitions_append,
     overwrite_partitions,
+    replace_keys,
     replace_table,
     rewrite_table,
     upsert_columns,
@@ -29,7 +32,9 @@ from pitwall.storage.tables import (
 __all__ = [
     "Layer", "MergeKeyError", "Partitioning", "TableSpec", "check_merge_keys",
     "create_layer", "drop_partitions_append", "ensure_table", "external_csv_table",
-    "external_json_table", "external_table", "overwrite_partitions", "redefine_external_table", "replace_table",
+    "external_json_table", "external_table", "overwrite_partitions", "publish_folder", "publish_query",
+    "redefine_external_table",
+    "replace_keys", "replace_table",
     "rewrite_table",
     "reset_layer", "temp_view", "upsert_columns", "upsert_rows", "write_overwrite",
     "write_partitioned",

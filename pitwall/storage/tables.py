@@ -16,8 +16,9 @@ Upserts are set-based Spark jobs: the stored rows of the touched partitions
 are anti-joined (or outer-joined) with the input, the merged rows are staged
 to a folder, and only then are the touched partitions swapped in with a
 dynamic partition overwrite.  A failure before the swap leaves the table as
-it was.  A marker names the complete staged rows for as long as the swap lasts;
-if it is interrupted, the next access to the table finishes it first.  There is
+it was.  A marker names the complete staged rows for as long as the swap lasts.
+If it is interrupted, readers take the staged rows in place of those they
+replace, and the next writer finishes the swap.  Readers never write.  There is
 one writer per table at a time.
 """
 
@@ -26,18 +27,22 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitwall.sources.landing import _fs, path_exists
+from pitwall.sources.landing import _fs, list_dir, path_exists
 
 # Largest number of touched partitions listed in a partition filter; past it
 # the stored side is pruned with a semi join instead.
 MAX_LISTED_PARTITIONS = 5000
 
+# Folder value of rows whose partition column is NULL.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -121,26 +126,26 @@ class Layer:
         return f"{self.root}/{name}"
 
     def exists(self, spec: TableSpec) -> bool:
-        """Whether the table is stored; an interrupted swap is finished first."""
-        self.finish_swaps(spec)
-        return path_exists(self.spark, self.path(spec))
+        """Whether the table is stored."""
+        return path_exists(self.spark, self.path(spec)) or bool(self.open_swaps(spec))
+
+    def open_swaps(self, spec: TableSpec) -> list[tuple[str, bool]]:
+        """Folders of complete staged rows whose swap has not ended, and whether they replace the whole table."""
+        folder = f"{self.root}/_staging/{spec.name}"
+        names = set(list_dir(self.spark, folder))
+        marks = [name.partition(".") for name in sorted(names)]
+        return [(f"{folder}/{run}", mode == "whole") for run, _, mode in marks
+                if mode in ("whole", "parts") and run in names and f"{run}.done" not in names]
 
-    def finish_swaps(self, spec: TableSpec) -> None:
-        """Puts staged rows in place whose swap was begun and not finished.
+    def ready(self, spec: TableSpec) -> bool:
+        """For writers: finishes a swap that was interrupted, then tells whether the table is stored.
 
-        Their folder stays: only the run that made a folder deletes it.
+        The folder of the staged rows stays: only the run that made a folder deletes it.
         """
-        fs, folder = _fs(self.spark, f"{self.root}/_staging/{spec.name}")
-        if not fs.exists(folder):
-            return
-        names = {status.getPath().getName() for status in fs.listStatus(folder)}
-        for name in sorted(names):
-            run, _, mode = name.partition(".")
-            if mode in ("whole", "parts") and f"{run}.done" not in names:
-                stage = f"{self.root}/_staging/{spec.name}/{run}"
-                if run in names:
-                    self.put_in_place(spec, stage, whole=mode == "whole")
-                self.mark(f"{stage}.done")
+        for stage, whole in self.open_swaps(spec):
+            self.put_in_place(spec, stage, whole)
+            self.mark(f"{stage}.done")
+        return path_exists(self.spark, self.path(spec))
 
     def put_in_place(self, spec: TableSpec, stage: str, whole: bool) -> None:
         """Replaces the table, or the partitions that were staged, with the staged rows."""
@@ -148,11 +153,21 @@ class Layer:
         if not fs.exists(path):
             if not fs.rename(_fs(self.spark, stage)[1], path):
                 raise OSError(f"could not move {stage} to {self.path(spec)}")
+            self.keep_schema(spec)
             return
         w = self.spark.read.schema(spec.stored_schema).parquet(stage).write.mode("overwrite").format("parquet")
         if spec.partitioning is not None:
             w = w.option("partitionOverwriteMode", "static" if whole else "dynamic").partitionBy(spec.partitioning.column)
         w.save(self.path(spec))
+        self.keep_schema(spec)
+
+    def keep_schema(self, spec: TableSpec) -> None:
+        """A partitioned table without rows gets an empty file, so that readers without its spec find the columns."""
+        p = spec.partitioning
+        if p is not None and not any("=" in name for name in list_dir(self.spark, self.path(spec))):
+            schema = T.StructType([f for f in spec.stored_schema.fields if f.name != p.column])
+            empty = self.spark.createDataFrame([], schema).coalesce(1)
+            empty.write.mode("overwrite").parquet(f"{self.path(spec)}/{p.column}={NULL_PARTITION}")
 
     def mark(self, path: str) -> None:
         fs, hpath = _fs(self.spark, path)
@@ -160,10 +175,19 @@ class Layer:
 
     def read(self, spec: TableSpec, keep_partition: bool = False) -> DataFrame:
         """Reads a stored table with its declared schema (no type inference)."""
-        if not self.exists(spec):
-            df = self.spark.createDataFrame([], spec.stored_schema)
+        load = self.spark.read.schema(spec.stored_schema).parquet
+        if path_exists(self.spark, self.path(spec)):
+            df = load(self.path(spec))
         else:
-            df = self.spark.read.schema(spec.stored_schema).parquet(self.path(spec))
+            df = self.spark.createDataFrame([], spec.stored_schema)
+        for stage, whole in self.open_swaps(spec):
+            if whole or spec.partitioning is None:
+                df = load(stage)
+            else:
+                column = spec.partitioning.column
+                staged = [unquote(name.partition("=")[2]) for name in list_dir(self.spark, stage) if name.startswith(f"{column}=")]
+                value = F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION))
+                df = df.where(~value.isin(staged)).unionByName(load(stage))
         if keep_partition:
             return df
         return df.select(*spec.columns)
@@ -207,7 +231,7 @@ def overwrite_partitions(df: DataFrame, layer: Layer, spec: TableSpec) -> None:
     """
     if spec.partitioning is None:
         raise ValueError(f"{spec.name} is not partitioned")
-    if not layer.exists(spec):
+    if not layer.ready(spec):
         write_overwrite(df, layer, spec)
         return
     _swap_in(spec.conform(df), layer, spec)
@@ -285,9 +309,16 @@ def _touched(layer: Layer, spec: TableSpec, source: DataFrame, parts: list | Non
     return target.where(cond)
 
 
+def _parts_of(profile, spec: TableSpec) -> tuple[list, bool]:
+    """The partitions a key profile lists, and whether the NULL partition is among them."""
+    if spec.partitioning is None or profile is None:
+        return [], False
+    return list(profile.parts or []), bool(profile.null_part)
+
+
 def _swap_in(merged: DataFrame, layer: Layer, spec: TableSpec, whole: bool = False) -> None:
     """Stages merged rows, then replaces the table or its touched partitions from the stage."""
-    whole = not layer.exists(spec) or whole
+    whole = not layer.ready(spec) or whole
     stage = layer.staging_path(spec)
     _writer(merged, spec).save(stage)
     pending = f"{stage}.{'whole' if whole else 'parts'}"
@@ -340,18 +371,38 @@ def upsert_rows(
         profile = _key_profile(source, keys if check else [], p.column if p else None)
         if check:
             _raise_on_bad_keys(profile, keys, f"upsert into {spec.name}")
-        if not layer.exists(spec):
+        if not layer.ready(spec):
             _swap_in(source, layer, spec)
             return
-        parts = list(profile.parts) if (p is not None and profile is not None and profile.parts is not None) else []
-        null_part = bool(p is not None and profile is not None and profile.null_part)
-        target = _touched(layer, spec, source, parts, null_part)
+        target = _touched(layer, spec, source, *_parts_of(profile, spec))
         kept = target.join(source.select(*keys).distinct(), on=keys, how="left_anti")
         _swap_in(kept.unionByName(source), layer, spec)
     finally:
         source.unpersist()
 
 
+def replace_keys(removed: DataFrame, added: DataFrame, layer: Layer, spec: TableSpec) -> None:
+    """Deletes the stored rows whose key is in ``removed`` and adds the rows of ``added``.
+
+    Both may be derived from the table itself.  Only touched partitions are
+    rewritten, unless one of them loses its last row: then the whole table is.
+    """
+    keys, source = list(spec.keys), spec.conform(added)
+    if not layer.ready(spec):
+        _swap_in(source, layer, spec)
+        return
+    p = spec.partitioning
+    gone = spec.conform(removed.select(*keys), fill_missing=True)
+    touched = gone.unionByName(source)
+    kept = _touched(layer, spec, touched).join(gone.select(*keys).distinct(), on=keys, how="left_anti")
+    merged = kept.unionByName(source)
+    whole = p is not None and touched.select(p.column).distinct().exceptAll(merged.select(p.column).distinct()).limit(1).count() > 0
+    if whole:
+        stored = layer.read(spec, keep_partition=True)
+        merged = stored.join(gone.select(*keys).distinct(), on=keys, how="left_anti").unionByName(source)
+    _swap_in(merged, layer, spec, whole)
+
+
 def drop_partitions_append(df: DataFrame, layer: Layer, spec: TableSpec, match: Sequence[str]) -> None:
     """Deletes every stored row sharing a ``match`` value with the input, then appends it.
 
@@ -359,7 +410,7 @@ def drop_partitions_append(df: DataFrame, layer: Layer, spec: TableSpec, match:
     load that carried it.
     """
     source = spec.conform(df)
-    if not layer.exists(spec):
+    if not layer.ready(spec):
         _swap_in(source, layer, spec)
         return
     target = _touched(layer, spec, source)
@@ -387,12 +438,23 @@ def upsert_columns(
     """
     keys = list(keys)
     stamp = as_of if as_of is not None else F.current_timestamp()
-    source = spec.conform(df, fill_missing=True)
-    check_merge_keys(source, keys, f"column upsert into {spec.name}")
-    p = spec.partitioning
-    exists = layer.exists(spec)
-    target = _touched(layer, spec, source) if exists else layer.read(spec, keep_partition=True)
+    source = spec.conform(df, fill_missing=True).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        profile = _key_profile(source, keys, spec.partitioning.column if spec.partitioning else None)
+        _raise_on_bad_keys(profile, keys, f"column upsert into {spec.name}")
+        parts, null_part = _parts_of(profile, spec)
+        layer.ready(spec)
+        target = _touched(layer, spec, source, parts, null_part)
+        _swap_in(_merge_columns(target, source, spec, keys, update, insert, updated_column, created_column, stamp), layer, spec)
+    finally:
+        source.unpersist()
+
 
+def _merge_columns(
+    target: DataFrame, source: DataFrame, spec: TableSpec, keys: Sequence[str], update: Sequence[str],
+    insert: Sequence[str], updated_column: str | None, created_column: str | None, stamp: Column,
+) -> DataFrame:
+    """Stored rows and input rows joined on the keys, each column taken from the side that decides it."""
     s = source.select(*[F.col(c).alias(f"s__{c}") for c in source.columns], F.lit(True).alias("s__hit"))
     t = target.select(*[F.col(c).alias(f"t__{c}") for c in target.columns], F.lit(True).alias("t__hit"))
     cond = None
@@ -417,5 +479,4 @@ def upsert_columns(
             on_insert = F.col(f"s__{c}") if c in insert else F.lit(None)
             v = F.when(both, on_match).when(only_s, on_insert).otherwise(F.col(f"t__{c}"))
         out.append(v.cast(f.dataType).alias(c))
-    merged = spec.conform(j.select(*out))
-    _swap_in(merged, layer, spec)
+    return spec.conform(j.select(*out))

@@ -48,6 +48,13 @@ def _rows(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
     return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
+def _same(x, y) -> bool:
+    """Equal values; numbers may differ in the last digits, as sums depend on the order of the rows."""
+    if isinstance(x, (int, float)) and isinstance(y, (int, float)):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=2e-6)
+    return x == y
+
+
 def compare(spark_df, sql: str, con: duckdb.DuckDBPyConnection) -> tuple[bool, str]:
     """True when both give the same multiset of rows on the SQL's columns."""
     expected = con.execute(sql).df()
@@ -57,7 +64,7 @@ def compare(spark_df, sql: str, con: duckdb.DuckDBPyConnection) -> tuple[bool, s
     if missing:
         return False, f"missing columns {missing}"
     a, b = _rows(got, cols), _rows(expected, cols)
-    if a == b:
+    if len(a) == len(b) and all(_same(x, y) for r, q in zip(a, b) for x, y in zip(r, q)):
         return True, f"{len(a)} rows"
     sa, sb = set(a), set(b)
     only_spark = [r for r in a if r not in sb][:3]

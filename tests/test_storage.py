@@ -17,6 +17,7 @@ from pitwall.storage import (
     TableSpec,
     drop_partitions_append,
     overwrite_partitions,
+    replace_keys,
     rewrite_table,
     upsert_columns,
     upsert_rows,
@@ -129,7 +130,7 @@ def test_overwrite_partitions_keeps_other_partitions_and_rewrite_drops_them(spar
 
 
 @pytest.mark.parametrize("write, kept", [(upsert_rows, {(1, 1): "new", (2, 1): "b", (30, 1): "c"}), (rewrite_table, {(1, 1): "new"})])
-def test_interrupted_swap_is_finished_on_next_access(spark, scratch, monkeypatch, write, kept):
+def test_readers_see_through_an_interrupted_swap_and_the_next_writer_finishes_it(spark, scratch, monkeypatch, write, kept):
     layer = Layer(spark, scratch, "processed")
     upsert_rows(spark.createDataFrame([(1, 1, "a"), (2, 1, "b"), (30, 1, "c")], ROWS), layer, SPEC)
 
@@ -142,5 +143,19 @@ def test_interrupted_swap_is_finished_on_next_access(spark, scratch, monkeypatch
         patched.setattr(Layer, "put_in_place", stop)
         with pytest.raises(RuntimeError):
             write(spark.createDataFrame([(1, 1, "new")], ROWS), layer, SPEC)
+    files = lambda: sorted(os.path.join(d, f) for d, _, names in os.walk(scratch) for f in names)
+    before = files()
     assert _state(Layer(spark, scratch, "processed")) == kept
-    assert _state(layer) == kept
+    assert files() == before  # reading writes nothing
+    upsert_rows(spark.createDataFrame([(2, 9, "next")], ROWS), layer, SPEC)
+    assert _state(layer) == kept | {(2, 9): "next"} and not layer.open_swaps(SPEC)
+
+
+def test_replaced_keys_leave_no_row_behind(spark, scratch):
+    layer = Layer(spark, scratch, "t")
+    upsert_rows(spark.createDataFrame([(1, 1, "a"), (2, 1, "b"), (30, 1, "c")], ROWS), layer, SPEC)
+    replace_keys(spark.createDataFrame([(1, 1), (5, 5)], "race_id long, driver_id long"),
+                 spark.createDataFrame([(1, 1, "new"), (41, 1, "d")], ROWS), layer, SPEC)
+    assert _state(layer) == {(1, 1): "new", (2, 1): "b", (30, 1): "c", (41, 1): "d"}
+    replace_keys(layer.read(SPEC).where("race_id = 30"), layer.read(SPEC).limit(0), layer, SPEC)  # the last row of its partition
+    assert _state(layer) == {(1, 1): "new", (2, 1): "b", (41, 1): "d"}
