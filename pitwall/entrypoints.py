@@ -16,7 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.plans import (
-    approx, dominance, features, graph, laps, model, models, publish, quality, repair, revisions, seasons, stints,
+    approx, documents, dominance, features, graph, laps, model, models, names, odds, publish, quality, repair, revisions,
+    seasons, stints,
 )
 from pitwall.plans.pipeline import Lakehouse
 from pitwall.plans.state import DropState
@@ -362,6 +363,11 @@ def standings_revisions(spark: SparkSession, landing_dir: str) -> DataFrame:
     return revisions.standings_revisions(LandingTables(spark, landing_dir))
 
 
+def title_odds(spark: SparkSession, landing_dir: str) -> DataFrame:
+    st = current_state(spark, landing_dir)
+    return odds.title_odds(st.results(), st.race_facts())
+
+
 def leader_changes(spark: SparkSession, landing_dir: str) -> DataFrame:
     st = current_state(spark, landing_dir)
     return seasons.leader_changes(st.results(), st.race_facts())
@@ -452,6 +458,16 @@ def driver_history(spark: SparkSession, landing_dir: str) -> DataFrame:
     return lake.build_history("drivers")
 
 
+def clean_names(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return names.clean_names(LandingTables(spark, landing_dir))
+
+
+def race_documents(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Writes a JSON document per race; the documents as read from the files."""
+    rows = documents.race_documents(current_state(spark, landing_dir))
+    return documents.write_documents(rows, f"{run_folder(spark, 'race_documents')}/documents")
+
+
 # -------------------------------------------------------------------- models
 
 
