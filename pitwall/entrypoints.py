@@ -190,6 +190,13 @@ def replay_drop(spark: SparkSession, landing_dir: str) -> DataFrame:
     return lake.replay(lake.drop_dates()[-1])
 
 
+def compact_tables(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Merges the small files that all drops left; rows and files per stored table."""
+    lake = lakehouse(spark, landing_dir, "compact_tables")
+    lake.run_all()
+    return lake.compact_tables()
+
+
 def publish_catalog(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Makes the stored tables and the ranking views readable by name; rows behind each name."""
     lake = lakehouse(spark, landing_dir, "publish_catalog")

@@ -34,6 +34,7 @@ from pitwall.storage import (
     upsert_rows,
     write_overwrite,
 )
+from pitwall.storage.compaction import TARGET, compact_table
 
 PROCESSED = "processed"
 PRESENTATION = "presentation"
@@ -409,6 +410,14 @@ class Lakehouse:
             return
         rewrite_table(stored.where(~F.col("file_date").eqNullSafe(F.lit(file_date))), layer, spec)
 
+    def compact_tables(self, target: int = TARGET) -> DataFrame:
+        """Merges small files in every stored table; rows and data files per table, before and after."""
+        found: dict[str, tuple[int, int, int]] = {}
+        run_concurrently([(lambda n=n: found.update({n: compact_table(self.layer_of(n), self.specs[n], target)}))
+                          for n in model.ALL_TABLES])
+        return self.spark.createDataFrame(
+            [(n, *found[n]) for n in model.ALL_TABLES], "table_name STRING, row_count BIGINT, files_before BIGINT, files_after BIGINT")
+
     def replay(self, file_date: str, snapshot_root: str | None = None) -> DataFrame:
         """Processes ``file_date`` again; per table, rows changed by the replay.
 

@@ -23,6 +23,7 @@ from pitwall.storage.tables import (
     replace_keys,
     replace_table,
     rewrite_table,
+    swap_in,
     upsert_columns,
     upsert_rows,
     write_overwrite,
@@ -36,6 +37,6 @@ __all__ = [
     "redefine_external_table",
     "replace_keys", "replace_table",
     "rewrite_table",
-    "reset_layer", "temp_view", "upsert_columns", "upsert_rows", "write_overwrite",
+    "reset_layer", "swap_in", "temp_view", "upsert_columns", "upsert_rows", "write_overwrite",
     "write_partitioned",
 ]

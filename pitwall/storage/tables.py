@@ -147,15 +147,18 @@ class Layer:
             self.mark(f"{stage}.done")
         return path_exists(self.spark, self.path(spec))
 
-    def put_in_place(self, spec: TableSpec, stage: str, whole: bool) -> None:
-        """Replaces the table, or the partitions that were staged, with the staged rows."""
+    def put_in_place(self, spec: TableSpec, stage: str, whole: bool, arranged: bool = False) -> None:
+        """Replaces the table, or the partitions that were staged, with the staged rows; ``arranged`` keeps their files apart."""
         fs, path = _fs(self.spark, self.path(spec))
         if not fs.exists(path):
             if not fs.rename(_fs(self.spark, stage)[1], path):
                 raise OSError(f"could not move {stage} to {self.path(spec)}")
             self.keep_schema(spec)
             return
-        w = self.spark.read.schema(spec.stored_schema).parquet(stage).write.mode("overwrite").format("parquet")
+        staged = self.spark.read.schema(spec.stored_schema).parquet(stage)
+        if arranged:
+            staged = staged.repartition(*[p.column for p in [spec.partitioning] if p], F.col("_metadata.file_path"))
+        w = staged.write.mode("overwrite").format("parquet")
         if spec.partitioning is not None:
             w = w.option("partitionOverwriteMode", "static" if whole else "dynamic").partitionBy(spec.partitioning.column)
         w.save(self.path(spec))
@@ -206,18 +209,18 @@ class Layer:
 # ----------------------------------------------------------------- overwrites
 
 
-def _writer(df: DataFrame, spec: TableSpec):
+def _writer(df: DataFrame, spec: TableSpec, arranged: bool = False):
     """An overwrite writer; rows of one partition value go to one task first,
     so each partition is written as few files instead of one per task."""
     if spec.partitioning is not None:
         col = spec.partitioning.column
-        return df.repartition(col).write.mode("overwrite").format("parquet").partitionBy(col)
+        return (df if arranged else df.repartition(col)).write.mode("overwrite").format("parquet").partitionBy(col)
     return df.write.mode("overwrite").format("parquet")
 
 
 def write_overwrite(df: DataFrame, layer: Layer, spec: TableSpec) -> None:
     """Creates or wholly replaces a table; partitions absent from ``df`` disappear."""
-    _swap_in(spec.conform(df), layer, spec, whole=True)
+    swap_in(spec.conform(df), layer, spec, whole=True)
 
 
 write_partitioned = write_overwrite
@@ -234,7 +237,7 @@ def overwrite_partitions(df: DataFrame, layer: Layer, spec: TableSpec) -> None:
     if not layer.ready(spec):
         write_overwrite(df, layer, spec)
         return
-    _swap_in(spec.conform(df), layer, spec)
+    swap_in(spec.conform(df), layer, spec)
 
 
 # --------------------------------------------------------------- key checks
@@ -316,14 +319,17 @@ def _parts_of(profile, spec: TableSpec) -> tuple[list, bool]:
     return list(profile.parts or []), bool(profile.null_part)
 
 
-def _swap_in(merged: DataFrame, layer: Layer, spec: TableSpec, whole: bool = False) -> None:
-    """Stages merged rows, then replaces the table or its touched partitions from the stage."""
+def swap_in(merged: DataFrame, layer: Layer, spec: TableSpec, whole: bool = False, arranged: bool = False) -> None:
+    """Stages merged rows, then replaces the table or its touched partitions from the stage.
+
+    ``arranged`` keeps the rows in the files that their present tasks make.
+    """
     whole = not layer.ready(spec) or whole
     stage = layer.staging_path(spec)
-    _writer(merged, spec).save(stage)
+    _writer(merged, spec, arranged).save(stage)
     pending = f"{stage}.{'whole' if whole else 'parts'}"
     layer.mark(pending)
-    layer.put_in_place(spec, stage, whole)
+    layer.put_in_place(spec, stage, whole, arranged)
     layer.mark(f"{stage}.done")
     for path in (stage, pending, f"{stage}.done"):
         layer.remove_staging(path)
@@ -335,7 +341,7 @@ def replace_table(df: DataFrame, layer: Layer, spec: TableSpec) -> None:
     The rows are staged first, so the old files are only replaced once the
     new ones are complete.
     """
-    _swap_in(spec.conform(df), layer, spec)
+    swap_in(spec.conform(df), layer, spec)
 
 
 def rewrite_table(df: DataFrame, layer: Layer, spec: TableSpec) -> None:
@@ -344,7 +350,7 @@ def rewrite_table(df: DataFrame, layer: Layer, spec: TableSpec) -> None:
     Unlike :func:`replace_table`, partitions absent from ``df`` disappear: the
     staged rows replace the table with a static overwrite.
     """
-    _swap_in(spec.conform(df), layer, spec, whole=True)
+    swap_in(spec.conform(df), layer, spec, whole=True)
 
 
 def upsert_rows(
@@ -372,11 +378,11 @@ def upsert_rows(
         if check:
             _raise_on_bad_keys(profile, keys, f"upsert into {spec.name}")
         if not layer.ready(spec):
-            _swap_in(source, layer, spec)
+            swap_in(source, layer, spec)
             return
         target = _touched(layer, spec, source, *_parts_of(profile, spec))
         kept = target.join(source.select(*keys).distinct(), on=keys, how="left_anti")
-        _swap_in(kept.unionByName(source), layer, spec)
+        swap_in(kept.unionByName(source), layer, spec)
     finally:
         source.unpersist()
 
@@ -389,7 +395,7 @@ def replace_keys(removed: DataFrame, added: DataFrame, layer: Layer, spec: Table
     """
     keys, source = list(spec.keys), spec.conform(added)
     if not layer.ready(spec):
-        _swap_in(source, layer, spec)
+        swap_in(source, layer, spec)
         return
     p = spec.partitioning
     gone = spec.conform(removed.select(*keys), fill_missing=True)
@@ -400,7 +406,7 @@ def replace_keys(removed: DataFrame, added: DataFrame, layer: Layer, spec: Table
     if whole:
         stored = layer.read(spec, keep_partition=True)
         merged = stored.join(gone.select(*keys).distinct(), on=keys, how="left_anti").unionByName(source)
-    _swap_in(merged, layer, spec, whole)
+    swap_in(merged, layer, spec, whole)
 
 
 def drop_partitions_append(df: DataFrame, layer: Layer, spec: TableSpec, match: Sequence[str]) -> None:
@@ -411,11 +417,11 @@ def drop_partitions_append(df: DataFrame, layer: Layer, spec: TableSpec, match:
     """
     source = spec.conform(df)
     if not layer.ready(spec):
-        _swap_in(source, layer, spec)
+        swap_in(source, layer, spec)
         return
     target = _touched(layer, spec, source)
     kept = target.join(source.select(*match).distinct(), on=list(match), how="left_anti")
-    _swap_in(kept.unionByName(source), layer, spec)
+    swap_in(kept.unionByName(source), layer, spec)
 
 
 def upsert_columns(
@@ -445,7 +451,7 @@ def upsert_columns(
         parts, null_part = _parts_of(profile, spec)
         layer.ready(spec)
         target = _touched(layer, spec, source, parts, null_part)
-        _swap_in(_merge_columns(target, source, spec, keys, update, insert, updated_column, created_column, stamp), layer, spec)
+        swap_in(_merge_columns(target, source, spec, keys, update, insert, updated_column, created_column, stamp), layer, spec)
     finally:
         source.unpersist()
 

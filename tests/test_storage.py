@@ -19,9 +19,11 @@ from pitwall.storage import (
     overwrite_partitions,
     replace_keys,
     rewrite_table,
+    swap_in,
     upsert_columns,
     upsert_rows,
 )
+from pitwall.storage.compaction import compact_table, data_files
 
 SPEC = TableSpec(
     "facts", "race_id BIGINT, driver_id BIGINT, value STRING", keys=("race_id", "driver_id"),
@@ -134,7 +136,7 @@ def test_readers_see_through_an_interrupted_swap_and_the_next_writer_finishes_it
     layer = Layer(spark, scratch, "processed")
     upsert_rows(spark.createDataFrame([(1, 1, "a"), (2, 1, "b"), (30, 1, "c")], ROWS), layer, SPEC)
 
-    def stop(self, spec, stage, whole):
+    def stop(self, spec, stage, whole, arranged=False):
         """Stops the way a lost driver would: the first bucket is gone and its replacement is not there yet."""
         shutil.rmtree(f"{self.path(spec)}/race_bucket=0")
         raise RuntimeError("stopped")
@@ -151,6 +153,56 @@ def test_readers_see_through_an_interrupted_swap_and_the_next_writer_finishes_it
     assert _state(layer) == kept | {(2, 9): "next"} and not layer.open_swaps(SPEC)
 
 
+def _rows_and_files(layer, spec):
+    return sorted(map(tuple, layer.read(spec).collect())), sorted(r.file for r in data_files(layer, spec).collect())
+
+
+@pytest.mark.parametrize("partitioning", [SPEC.partitioning, None])
+def test_compaction_merges_small_files_once(spark, scratch, partitioning):
+    spec = TableSpec("many", ROWS, keys=("race_id", "driver_id"), partitioning=partitioning)
+    layer = Layer(spark, scratch, "t")
+    rows = [(i % 25, i, "x") for i in range(60)] + [(3, 3, "twice"), (3, 3, "twice")]
+    swap_in(spec.conform(spark.createDataFrame(rows, ROWS)).repartition(4), layer, spec, arranged=True)
+    before, files = _rows_and_files(layer, spec)
+    parts = 3 if partitioning else 1
+    assert compact_table(layer, spec) == (62, len(files), parts) and len(files) > parts
+    after, merged = _rows_and_files(layer, spec)
+    assert after == before
+    found = [f for d, _, names in os.walk(f"{scratch}/many") for f in names if f.endswith(".parquet")]
+    assert len(found) == parts  # no other data files are left
+    assert compact_table(layer, spec) == (62, parts, parts) and _rows_and_files(layer, spec)[1] == merged
+    upsert_rows(spark.createDataFrame([(3, 99, "later")], ROWS), layer, spec)
+    assert layer.read(spec).count() == 63
+
+
+def test_compaction_stops_at_the_target_size(spark, scratch):
+    spec = TableSpec("many", ROWS)
+    layer = Layer(spark, scratch, "t")
+    swap_in(spark.range(0, 40_000, 1, 8).selectExpr("id AS race_id", "id AS driver_id", "uuid() AS value"), layer, spec, arranged=True)
+    size = sum(r.bytes for r in data_files(layer, spec).collect())
+    rows, before, after = compact_table(layer, spec, size // 3)
+    assert (rows, before) == (40_000, 8) and after <= 3
+    assert compact_table(layer, spec, size // 3) == (rows, after, after)
+
+
+def test_interrupted_compaction_is_finished_by_the_next(spark, scratch, monkeypatch):
+    layer = Layer(spark, scratch, "t")
+    swap_in(SPEC.conform(spark.createDataFrame([(i, i, "x") for i in range(20)], ROWS)).repartition(4), layer, SPEC, arranged=True)
+    before, _ = _rows_and_files(layer, SPEC)
+
+    def stop(self, *args, **more):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Layer, "put_in_place", stop)
+        with pytest.raises(RuntimeError):
+            compact_table(layer, SPEC)
+    assert sorted(map(tuple, layer.read(SPEC).collect())) == before
+    compact_table(layer, SPEC)
+    after, files = _rows_and_files(layer, SPEC)
+    assert after == before and len(files) == 2
+
+
 def test_replaced_keys_leave_no_row_behind(spark, scratch):
     layer = Layer(spark, scratch, "t")
     upsert_rows(spark.createDataFrame([(1, 1, "a"), (2, 1, "b"), (30, 1, "c")], ROWS), layer, SPEC)
