@@ -99,7 +99,7 @@ def terms(word: str) -> set[str]:
 class TermReader:
     """Reads the distinct terms of texts, remembering those of words."""
 
-    def __init__(self, model: np.ndarray, known: dict[str, int] | None = None, remembered: int = 500_000):
+    def __init__(self, model: np.ndarray, known: dict[str, int] | None = None, remembered: int = 100_000):
         self.model, self.known, self.remembered = model, known, remembered
         self.words: dict[str, frozenset] = {}
         self.heads = None if known is None else {h for term in known for h in lengthened(term.rstrip()[:4])}
