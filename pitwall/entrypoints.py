@@ -19,11 +19,11 @@ from pitwall.plans import (
     approx, documents, dominance, features, graph, laps, model, models, names, odds, publish, quality, repair, revisions,
     seasons, stints,
 )
-from pitwall.plans.pipeline import Lakehouse
+from pitwall.plans.pipeline import PRESENTATION, PROCESSED, Lakehouse
 from pitwall.plans.state import DropState
 from pitwall.session import run_folder
 from pitwall.sources import DropFolders, LandingTables
-from pitwall.storage import TableSpec, write_overwrite
+from pitwall.storage import TableSpec, reset_layer, write_overwrite
 
 SNAPSHOT_TABLES = ("circuits", "races", "constructors", "drivers")
 
@@ -179,8 +179,16 @@ def process_drop(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def full_reload(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Rebuilds every table from scratch in a new generation; rows per stored table."""
-    return lakehouse(spark, landing_dir, "full_reload").run_all()
+    """Rebuilds every table from scratch in a new generation; rows per stored table.
+
+    The names in both layers are dropped first and then lead to the new tables.
+    """
+    for layer in (PROCESSED, PRESENTATION):
+        reset_layer(spark, layer)
+    lake = lakehouse(spark, landing_dir, "full_reload")
+    counts = lake.run_all()
+    publish.publish_catalog(lake)
+    return counts
 
 
 def replay_drop(spark: SparkSession, landing_dir: str) -> DataFrame:

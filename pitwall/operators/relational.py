@@ -38,11 +38,6 @@ def add_lineage(df: DataFrame, **constants: object) -> DataFrame:
     return df.withColumns({k: v if isinstance(v, Column) else F.lit(v) for k, v in constants.items()})
 
 
-def partition_column_last(df: DataFrame, column: str) -> DataFrame:
-    """Moves ``column`` to the end, as a positional insert into a partitioned table expects."""
-    return df.select(*[c for c in df.columns if c != column], column)
-
-
 # -------------------------------------------------------------------- filters
 
 

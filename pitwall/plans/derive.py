@@ -166,27 +166,3 @@ def latest_calculated(batches: DataFrame, as_of: Column) -> DataFrame:
         as_of.alias("created_date"),
         F.when(F.col("n") > 1, as_of).alias("updated_date"),
     )
-
-
-CALCULATED_BATCH_SQL = """
-SELECT ra.race_year, co.name AS team_name, re.driver_id, dr.name AS driver_name, re.race_id,
-       re.position, CAST(re.points AS INT) AS points, CAST(:cutoff + 1 - re.position AS INT) AS calculated_points
-FROM batch_results re
-JOIN batch_drivers dr ON re.driver_id = dr.driver_id
-JOIN batch_constructors co ON re.constructor_id = co.constructor_id
-JOIN batch_races ra ON re.race_id = ra.race_id
-WHERE re.file_date = :file_date AND re.position <= :cutoff
-"""
-
-
-def calculated_batch_sql(spark, results: DataFrame, races: DataFrame, drivers: DataFrame,
-                         constructors: DataFrame, file_date: str, cutoff: int = 10) -> DataFrame:
-    """The scored batch of one drop as a SQL star join over named views.
-
-    The drop date and cutoff are bound as query parameters, never pasted into
-    the text.  Same rows as :func:`calculated_batch` restricted to the drop.
-    """
-    for name, df in (("batch_results", results), ("batch_races", races), ("batch_drivers", drivers),
-                     ("batch_constructors", constructors)):
-        df.createOrReplaceTempView(name)
-    return spark.sql(CALCULATED_BATCH_SQL, args={"file_date": file_date, "cutoff": cutoff})

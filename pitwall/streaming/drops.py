@@ -34,7 +34,7 @@ from pitwall.operators import latest_by_key
 from pitwall.plans import model
 from pitwall.plans.pipeline import PRESENTATION, PROCESSED, Lakehouse
 from pitwall.sources import dataset
-from pitwall.storage import Partitioning, TableSpec, drop_partitions_append, upsert_rows
+from pitwall.storage import Partitioning, TableSpec, replace_keys, upsert_rows
 
 
 def incoming_stream(spark: SparkSession, incoming: str, name: str) -> DataFrame:
@@ -103,6 +103,7 @@ def results_ingest_stream(spark: SparkSession, incoming: str, lake: Lakehouse, c
 STREAM_STANDINGS = TableSpec(
     "stream_driver_standings",
     "race_year INT, driver_id BIGINT, points DOUBLE, wins BIGINT, races BIGINT",
+    keys=("race_year", "driver_id"),
     partitioning=Partitioning(column="race_year", source="race_year", hidden=False),
 )
 
@@ -115,20 +116,22 @@ def driver_standings_stream(spark: SparkSession, incoming: str, lake: Lakehouse,
     drop is upserted into the current results; then every (season, driver)
     the drop touches -- through its new rows or the rows they replace -- is
     recomputed from the current results and replaced, which retracts a
-    corrected result's old contribution.
+    corrected result's old contribution.  A driver left without results loses
+    the row.  Who was touched is stored before the results change, so a run
+    that stops in between still knows when it starts again.
     """
     layer = lake.layers[PRESENTATION]
     results_spec = lake.specs["results"]
 
     def apply(rows: DataFrame, dates: list[str]) -> None:
         df = _current_results(rows, lake).persist()
+        noted = f"{lake.root}/_control/touched_standings/{dates[0]}"
         try:
             keys = df.select("result_id", "race_id")
             before = lake.table("results").join(keys, on=["result_id", "race_id"], how="left_semi")
             touched = before.select("race_id", "driver_id").unionByName(df.select("race_id", "driver_id"))
-            touched = touched.join(race_years, on="race_id").select("race_year", "driver_id").distinct()
-            touched = touched.persist()
-            touched.count()
+            touched.join(race_years, on="race_id").select("race_year", "driver_id").distinct().write.mode("append").parquet(noted)
+            touched = lake.spark.read.schema("race_year INT, driver_id BIGINT").parquet(noted).distinct()
             upsert_rows(df, lake.layers[PROCESSED], results_spec)
             current = lake.table("results").join(race_years, on="race_id")
             fresh = current.join(touched, on=["race_year", "driver_id"], how="left_semi").groupBy(
@@ -137,11 +140,8 @@ def driver_standings_stream(spark: SparkSession, incoming: str, lake: Lakehouse,
                 F.sum(F.col("points").cast("double")).alias("points"),
                 F.count(F.when(F.col("position") == 1, 1)).alias("wins"),
                 F.count(F.lit(1)).alias("races"),
-            )
-            fresh = fresh.persist()
-            fresh.count()
-            drop_partitions_append(fresh, layer, STREAM_STANDINGS, ["race_year", "driver_id"])
-            touched.unpersist()
+            ).persist()
+            replace_keys(touched, fresh, layer, STREAM_STANDINGS)
             fresh.unpersist()
         finally:
             df.unpersist()

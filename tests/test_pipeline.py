@@ -119,15 +119,6 @@ def test_replay_changes_nothing_without_null_names(invented):
     assert set(changed) == set(model.ALL_TABLES) and not any(changed.values())
 
 
-def test_sql_star_join_matches_the_dataframe_batch(spark, invented):
-    from pitwall.plans import derive
-
-    args = [invented.table(n) for n in ("results", "races", "drivers", "constructors")]
-    sql = derive.calculated_batch_sql(spark, *args, file_date=D2)
-    df = derive.calculated_batch(*args).where(f"file_date = '{D2}'").drop("file_date")
-    assert sorted(map(tuple, sql.collect())) == sorted(map(tuple, df.collect()))
-
-
 def test_resume_after_a_stop_inside_a_drop_equals_an_uninterrupted_run(spark, odd_dir, scratch):
     source = LandingTables(spark, odd_dir)
     whole = Lakehouse(spark, f"{scratch}/whole", source)
