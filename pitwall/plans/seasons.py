@@ -195,9 +195,7 @@ def teammate_head_to_head(results: DataFrame, races: DataFrame) -> DataFrame:
 def youngest_winners(results: DataFrame, races: DataFrame, drivers: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` youngest winners by age in days on race day, ties at ``k`` included.
 
-    ``drivers`` maps ``driver_id`` to the ``dob`` of its latest listing.  The
-    rank filter lets Spark keep only each partition's best rows before the
-    single-task global rank.
+    ``drivers`` maps ``driver_id`` to the ``dob`` of its latest listing.
     """
     wins = results.where(_pos() == 1).join(races.select("race_id", "race_date"), on="race_id").join(
         drivers.select("driver_id", "dob"), on="driver_id"
@@ -206,7 +204,7 @@ def youngest_winners(results: DataFrame, races: DataFrame, drivers: DataFrame, k
         "race_id", "driver_id", "race_date", "dob",
         F.datediff("race_date", "dob").alias("age_days"),
     )
-    ranked = rank_global(aged.withColumn("youth", -F.col("age_days")), ["youth"], "age_rank")
+    ranked = rank_global(aged.withColumn("youth", -F.col("age_days")), ["youth"], "age_rank").drop("youth")
     return top_k_with_ties(ranked, "age_rank", k)
 
 
