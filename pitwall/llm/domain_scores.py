@@ -6,10 +6,16 @@ model's loss minus the background model's: below 0 the text is nearer to the
 target.  Both are smoothed by the same rule, so they differ in their counts only.
 
 Words are runs of letters and digits in any script; punctuation marks and the
-characters of scripts without spaces are words of their own.  The counts are
-tables that grow with the corpus, and a document's distinct pairs are joined to
-them.  Pairs that make up at least one in ``COMMON`` words, which are ``COMMON``
-at most, are looked up where the text is read, so no task gathers a common pair.
+characters of scripts without spaces are words of their own.  The vocabulary has
+an entry for each 32-bit hash, so a pair of words is one 64-bit key.
+
+Most pairs occur once in a corpus.  Such a pair needs no table: it stands in the
+very text being scored, so its counts are known there.  A text's loss is
+therefore a sum of terms: one for each word and one for each word that another
+follows, both as if every pair were seen once, and a correction for each pair
+seen more often.  Only those terms are kept.  Terms that make up at least one in
+``COMMON`` of all, which are ``COMMON`` at most, are looked up where the text is
+read; the others are joined, and none of them is frequent.
 
 Odd input: a null or empty text has no words and null losses; a table without
 target texts gives a uniform target model; an empty table gives an empty
@@ -26,12 +32,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.batches import by_length
-from pitwall.llm.hashing import BASE, mix, span_hashes
+from pitwall.llm.hashing import mix, span_hashes
 from pitwall.session import run_folder
 
 COMMON = 1 << 20
 STRENGTH = 10.0  # words' worth of trust in the single-word model
 BLANK, WORD, ALONE = 0, 1, 2
+ANY, START = 0, 1  # in a key: any word; the start of a text
+HALF = 32
 
 
 def _kinds() -> np.ndarray:
@@ -46,7 +54,7 @@ KINDS = _kinds()
 
 
 def word_pairs(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each word of the texts the number of its text, the hash of the word before it (0 at the start) and its own."""
+    """For each word of the texts the number of its text, the word before it (``START`` for the first) and itself."""
     coded = [t.lower().encode("utf-8", "surrogatepass") for t in texts]
     data = np.frombuffer(b"\n".join(coded) + b"\n", dtype=np.uint8)
     kinds = KINDS[data]
@@ -59,81 +67,112 @@ def word_pairs(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     edges = np.flatnonzero(begins | (kinds == BLANK))
     nth = np.flatnonzero(begins[edges])
     starts, ends = edges[nth], edges[nth + 1]
-    words = span_hashes(data, starts, ends)
+    words = np.maximum(span_hashes(data, starts, ends) >> np.uint64(HALF), np.uint64(START + 1))
     rows = np.searchsorted(np.cumsum([len(c) + 1 for c in coded]), starts, side="right")
     before = np.concatenate((np.zeros(1, np.uint64), words))[:len(words)]
-    before[np.flatnonzero(np.diff(rows, prepend=-1))] = 0
-    return rows, before.view(np.int64), words.view(np.int64)
+    before[np.flatnonzero(np.diff(rows, prepend=-1))] = START
+    return rows, before, words
+
 
+def term_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The keys of the words, of the words before them, and of the pairs."""
+    contexts = before << np.uint64(HALF)
+    return np.concatenate((words, contexts, contexts | words)).view(np.int64)
 
-def pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mix((before.view(np.uint64) * np.uint64(BASE)) ^ word.view(np.uint64)).view(np.int64)
 
+def count_terms(texts: DataFrame) -> DataFrame:
+    """(key, target, background): how often each word, context and word pair stands in the target texts and in all.
 
-def count_pairs(texts: DataFrame) -> DataFrame:
-    """(pair, before, word, target, background): how often each word pair stands in the target texts and in all."""
+    The keys travel in arrays, one for each batch of texts and bucket of keys.
+    """
+    buckets = 16 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in by_length(batches):
             rows, before, words = word_pairs([t or "" for t in batch["text"]])
-            pairs, first, place = np.unique(pair_key(before, words), return_index=True, return_inverse=True)
-            target = np.bincount(place, batch["target"].to_numpy(dtype=float)[rows], len(pairs)).astype(np.int64)
-            yield pd.DataFrame({"pair": pairs, "before": before[first], "word": words[first], "target": target,
-                                "background": np.bincount(place, minlength=len(pairs))})
+            keys, place = np.unique(term_keys(before, words), return_inverse=True)
+            target = np.bincount(place, np.tile(batch["target"].to_numpy(dtype=float)[rows], 3), len(keys)).astype(np.int64)
+            bucket = (mix(keys.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            some, first = np.unique(bucket[order], return_index=True)
+            cut = lambda values: np.split(values[order], first[1:]) if len(some) else []
+            yield pd.DataFrame({"bucket": some, "key": cut(keys), "target": cut(target), "background": cut(np.bincount(place, minlength=len(keys)))})
 
-    counted = texts.select("text", "target").mapInPandas(count, "pair long, before long, word long, target long, background long")
-    return counted.groupBy("pair").agg(*[F.max(c).alias(c) for c in ("before", "word")], *[F.sum(c).alias(c) for c in ("target", "background")])
+    counted = texts.select("text", "target").mapInPandas(count, "bucket long, key array<long>, target array<long>, background array<long>")
+    each = counted.repartition("bucket").select("bucket", F.inline(F.arrays_zip("key", "target", "background")))
+    return each.groupBy("bucket", "key").agg(F.sum("target").alias("target"), F.sum("background").alias("background")).drop("bucket")
 
 
 def fit_models(texts: DataFrame, scratch: str) -> DataFrame:
-    """(pair, n, target_loss, background_loss): count and losses (-log p) of every word pair under both models.
+    """(key, n, background, target_0, target_1): the count of every term and what it adds to a text's losses (-log p).
 
-    ``texts`` has a text and the flag ``target`` of 0 or 1; all rows make up the background.
+    ``texts`` has a text and the flag ``target`` of 0 or 1; all rows make up the
+    background.  ``target_1`` is for target texts, ``target_0`` for the others.
     ``scratch`` is a new folder for the tables.
     """
     spark, models = texts.sparkSession, ("target", "background")
-    count_pairs(texts).write.parquet(f"{scratch}/pairs")
-    pairs = spark.read.parquet(f"{scratch}/pairs")
-    sums = lambda key, name: pairs.groupBy(key).agg(*[F.sum(m).alias(f"{m}_{name}") for m in models])
-    sums("word", "word").write.parquet(f"{scratch}/words")
-    words = spark.read.parquet(f"{scratch}/words")
-    totals = words.agg(F.count("*").alias("size"), *[F.coalesce(F.sum(f"{m}_word"), F.lit(0)).alias(m) for m in models]).first()
-    joined = pairs.join(words, "word").join(sums("before", "before"), "before")
-
-    def loss(m: str):
-        single = (F.col(f"{m}_word") + 1) / F.lit(float(totals[m] + totals["size"]))
-        return -F.log((F.col(m) + STRENGTH * single) / (F.col(f"{m}_before") + STRENGTH))
-
-    joined.select("pair", F.col("background").alias("n"), *[loss(m).cast("float").alias(f"{m}_loss") for m in models]).write.parquet(f"{scratch}/losses")
-    return spark.read.parquet(f"{scratch}/losses")
-
-
-def score_texts(docs: DataFrame, losses: DataFrame) -> DataFrame:
-    """Mean loss of each text under both models, and their difference; ``losses`` has every word pair of the texts."""
-    least = (losses.agg(F.sum("n")).first()[0] or 0) / COMMON
-    common = losses.where(F.col("n") >= least).drop("n").toArrow().sort_by("pair")
-    shared = docs.sparkSession.sparkContext.broadcast([common[c].to_numpy() for c in common.column_names])
+    before, word = F.shiftrightunsigned("key", HALF), F.col("key").bitwiseAND((1 << HALF) - 1)
+    count_terms(texts).where((before == ANY) | (word == ANY) | (F.col("background") > 1)).write.parquet(f"{scratch}/counts")
+    counts = spark.read.parquet(f"{scratch}/counts")
+    words = counts.where(before == ANY)
+    totals = words.agg(F.count("*").alias("size"), *[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in models]).first()
+    prior = {m: STRENGTH * (F.col(m) + 1) / F.lit(float(totals[m] + totals["size"])) for m in models}
+    words = words.select(word.alias("word"), "background", *[prior[m].alias(f"{m}_prior") for m in models])
+    common = F.col("background") >= totals["background"] / COMMON
+    pairs = counts.where((before != ANY) & (word != ANY)).withColumn("word", word)
+    frequent = F.broadcast(words.where(common).drop("background"))  # COMMON words at most
+    rare = pairs.join(frequent, "word", "left_anti").join(words.where(~common).drop("background"), "word")
+    seen = pairs.join(frequent, "word").unionByName(rare)
+
+    def columns(background, target_0, target_1):
+        return ["key", F.col("n"), *[c.cast("float").alias(name) for name, c in
+                                     [("background", background), ("target_0", target_0), ("target_1", target_1)]]]
+
+    b, t = F.col("background_prior"), F.col("target_prior")
+    gain = lambda count, usual, p: F.log(usual + p) - F.log(F.col(count) + p)
+    follows = [F.log(F.col(m) + STRENGTH) for m in ("background", "target", "target")]
+    (seen.withColumn("n", F.col("background")).select(columns(gain("background", 1, b), gain("target", 0, t), gain("target", 1, t)))
+     .unionByName(words.select(F.col("word").alias("key"), F.col("background").alias("n"), b, t).select(columns(-F.log(1 + b), -F.log(t), -F.log(1 + t))))
+     .unionByName(counts.where(word == ANY).withColumn("n", F.col("background")).select(columns(*follows)))
+     .write.parquet(f"{scratch}/terms"))
+    return spark.read.parquet(f"{scratch}/terms")
+
+
+def score_texts(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Mean loss of each text under both models, and their difference.
+
+    ``texts`` (doc_id, text, target) are those that the models were fitted on, or some of them.
+    """
+    least = (terms.agg(F.sum("n")).first()[0] or 0) / COMMON
+    common = terms.where(F.col("n") >= least).drop("n").toArrow().sort_by("key")
+    shared = texts.sparkSession.sparkContext.broadcast([common[c].to_numpy() for c in ("key", "background", "target_0", "target_1")])
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """A row for each text with the sums of its common pairs, and one for each other pair in it."""
-        known, *tables = shared.value
+        """A row for each text with the sums of its common terms, and one for each other term in it."""
+        known, background, *target = shared.value
         for batch in by_length(batches):
             rows, before, words = word_pairs([t or "" for t in batch["text"]])
-            pairs, size = pair_key(before, words), len(batch)
-            place = np.minimum(np.searchsorted(known, pairs), max(0, len(known) - 1))
-            found = known[place] == pairs if len(known) else np.zeros(len(pairs), dtype=bool)
-            sums = [np.bincount(rows[found], table[place[found]], size) for table in tables]
-            ids = batch["row"].to_numpy()
-            yield pd.DataFrame({"row": ids, "pair": mix(ids.view(np.uint64)).view(np.int64), "n": 0, "doc_id": batch["doc_id"].astype("Int64").array,
-                                "n_symbols": np.bincount(rows, minlength=size), "target": sums[0], "background": sums[1]})
-            rest = pd.DataFrame({"row": ids[rows[~found]], "pair": pairs[~found]}).groupby(["row", "pair"], sort=False).size().reset_index(name="n")
+            ids, size, n_words = batch["row"].to_numpy(), len(batch), np.bincount(rows, minlength=len(batch))
+            keys, rows = term_keys(before, words), np.tile(rows, 3)
+            place = np.minimum(np.searchsorted(known, keys), max(0, len(known) - 1))
+            found = known[place] == keys if len(known) else np.zeros(len(keys), dtype=bool)
+            at, of = place[found], rows[found]
+            gains = np.where(ids[of] % 2 == 1, target[1][at], target[0][at])
+            yield pd.DataFrame({"row": ids, "key": mix(ids.view(np.uint64)).view(np.int64), "n": 0, "doc_id": batch["doc_id"].astype("Int64").array,
+                                "n_symbols": n_words, "target": np.bincount(of, gains, size), "background": np.bincount(of, background[at], size)})
+            rest = pd.DataFrame({"row": ids[rows[~found]], "key": keys[~found]}).groupby(["row", "key"], sort=False).size().reset_index(name="n")
             yield rest.assign(doc_id=pd.array([None] * len(rest), dtype="Int64"), n_symbols=0, target=0.0, background=0.0)
 
-    schema = "row long, pair long, n long, doc_id long, n_symbols long, target double, background double"
-    parts = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).mapInPandas(read, schema)
-    total = lambda m: F.sum(F.col(m) + F.when(F.col("n") > 0, F.col("n") * F.col(f"{m}_loss")).otherwise(0.0))
-    sums = parts.join(losses.where(F.col("n") < least).drop("n"), "pair", "left").groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.sum("n_symbols").alias("n_symbols"), total("target").alias("t"), total("background").alias("b"))
+    schema = "row long, key long, n int, doc_id long, n_symbols long, target double, background double"
+    numbered = texts.select("doc_id", "text", (F.monotonically_increasing_id() * 2 + F.col("target")).alias("row"))
+    whole = F.when(F.col("n") == 0, F.struct("doc_id", "n_symbols", "target", "background")).alias("whole")
+    parts = numbered.mapInPandas(read, schema).select("row", "key", "n", whole)
+    rare = terms.where(F.col("n") < least).select("key", "background", F.array("target_0", "target_1").alias("target"))
+    joined = parts.join(rare, "key", "left").where("whole is not null or target is not null")
+    total = lambda m, gain: F.sum(F.when(F.col("n") == 0, F.col(f"whole.{m}")).otherwise(F.col("n") * gain))
+    sums = joined.groupBy("row").agg(
+        F.max("whole.doc_id").alias("doc_id"), F.max("whole.n_symbols").alias("n_symbols"),
+        total("target", F.get("target", F.col("row") % 2)).alias("t"), total("background", F.col("background")).alias("b"))
     mean = lambda c: F.when(F.col("n_symbols") > 0, F.col(c) / F.col("n_symbols"))
     return sums.select("doc_id", "n_symbols", mean("t").alias("target_loss"), mean("b").alias("background_loss"), (mean("t") - mean("b")).alias("difference"))
 
@@ -143,4 +182,4 @@ def domain_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     good = spark.read.parquet(f"{sf_dir}/labels.parquet").where("quality = 1").select("doc_id").distinct()
     flagged = docs.select("doc_id", "text").join(good.withColumn("target", F.lit(1)), "doc_id", "left").fillna(0, ["target"])
-    return score_texts(docs, fit_models(flagged, run_folder(spark, "domain_scores")))
+    return score_texts(flagged, fit_models(flagged, run_folder(spark, "domain_scores")))
