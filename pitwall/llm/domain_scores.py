@@ -11,11 +11,11 @@ an entry for each 32-bit hash, so a pair of words is one 64-bit key.
 
 Most pairs occur once in a corpus.  Such a pair needs no table: it stands in the
 very text being scored, so its counts are known there.  A text's loss is
-therefore a sum of terms: one for each word and one for each word that another
-follows, both as if every pair were seen once, and a correction for each pair
-seen more often.  Only those terms are kept.  Terms that make up at least one in
-``COMMON`` of all, which are ``COMMON`` at most, are looked up where the text is
-read; the others are joined, and none of them is frequent.
+therefore a sum of terms: one for each word, as if every pair were seen once,
+and a correction for each pair seen more often.  Only those terms are kept.
+Words and pairs that make up at least one in ``COMMON`` of their kind, which are
+``COMMON`` of each at most, are looked up where the text is read; the others are
+joined, and none of them is frequent.
 
 Odd input: a null or empty text has no words and null losses; a table without
 target texts gives a uniform target model; an empty table gives an empty
@@ -74,41 +74,44 @@ def word_pairs(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rows, before, words
 
 
-def term_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """The keys of the words, of the words before them, and of the pairs."""
-    contexts = before << np.uint64(HALF)
-    return np.concatenate((words, contexts, contexts | words)).view(np.int64)
+def term_keys(rows: np.ndarray, before: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of the words, of the pairs and of the texts' starts, and the text of each."""
+    starts, above = before == START, before << np.uint64(HALF)
+    return np.concatenate((words, above | words, above[starts])).view(np.int64), np.concatenate((rows, rows, rows[starts]))
 
 
 def count_terms(texts: DataFrame) -> DataFrame:
-    """(key, target, background): how often each word, context and word pair stands in the target texts and in all.
+    """(key, target, background): how often each word and word pair stands in the target texts and in all.
 
     The keys travel in arrays, one for each batch of texts and bucket of keys.
     """
     buckets = 16 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in by_length(batches):
-            rows, before, words = word_pairs([t or "" for t in batch["text"]])
-            keys, place = np.unique(term_keys(before, words), return_inverse=True)
-            target = np.bincount(place, np.tile(batch["target"].to_numpy(dtype=float)[rows], 3), len(keys)).astype(np.int64)
+        for batch in by_length(batches, chars=1 << 21):
+            keys, rows = term_keys(*word_pairs([t or "" for t in batch["text"]]))
+            keys, place = np.unique(keys, return_inverse=True)
+            target = np.bincount(place, batch["target"].to_numpy(dtype=float)[rows], len(keys))
             bucket = (mix(keys.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             some, first = np.unique(bucket[order], return_index=True)
             cut = lambda values: np.split(values[order], first[1:]) if len(some) else []
-            yield pd.DataFrame({"bucket": some, "key": cut(keys), "target": cut(target), "background": cut(np.bincount(place, minlength=len(keys)))})
+            yield pd.DataFrame({"bucket": some, "key": cut(keys), "target": cut(target.astype(np.int32)),
+                                "background": cut(np.bincount(place, minlength=len(keys)).astype(np.int32))})
 
-    counted = texts.select("text", "target").mapInPandas(count, "bucket long, key array<long>, target array<long>, background array<long>")
+    counted = texts.select("text", "target").mapInPandas(count, "bucket long, key array<long>, target array<int>, background array<int>")
     each = counted.repartition("bucket").select("bucket", F.inline(F.arrays_zip("key", "target", "background")))
     return each.groupBy("bucket", "key").agg(F.sum("target").alias("target"), F.sum("background").alias("background")).drop("bucket")
 
 
 def fit_models(texts: DataFrame, scratch: str) -> DataFrame:
-    """(key, n, background, target_0, target_1): the count of every term and what it adds to a text's losses (-log p).
+    """(key, n, gain, gain_0, gain_1): the count of every term and what it adds to a text's losses (-log p).
 
     ``texts`` has a text and the flag ``target`` of 0 or 1; all rows make up the
-    background.  ``target_1`` is for target texts, ``target_0`` for the others.
-    ``scratch`` is a new folder for the tables.
+    background, whose loss gets ``gain``.  The target model's loss gets ``gain_1`` in
+    target texts and ``gain_0`` in others.
+    A key with a word in its upper half alone is for that word as the one before
+    another.  ``scratch`` is a new folder for the tables.
     """
     spark, models = texts.sparkSession, ("target", "background")
     before, word = F.shiftrightunsigned("key", HALF), F.col("key").bitwiseAND((1 << HALF) - 1)
@@ -117,23 +120,26 @@ def fit_models(texts: DataFrame, scratch: str) -> DataFrame:
     words = counts.where(before == ANY)
     totals = words.agg(F.count("*").alias("size"), *[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in models]).first()
     prior = {m: STRENGTH * (F.col(m) + 1) / F.lit(float(totals[m] + totals["size"])) for m in models}
-    words = words.select(word.alias("word"), "background", *[prior[m].alias(f"{m}_prior") for m in models])
+    words = words.select(word.alias("word"), *models, *[prior[m].alias(f"{m}_prior") for m in models])
     common = F.col("background") >= totals["background"] / COMMON
     pairs = counts.where((before != ANY) & (word != ANY)).withColumn("word", word)
-    frequent = F.broadcast(words.where(common).drop("background"))  # COMMON words at most
-    rare = pairs.join(frequent, "word", "left_anti").join(words.where(~common).drop("background"), "word")
+    frequent = F.broadcast(words.where(common).drop(*models))  # COMMON words at most
+    rare = pairs.join(frequent, "word", "left_anti").join(words.where(~common).drop(*models), "word")
     seen = pairs.join(frequent, "word").unionByName(rare)
 
-    def columns(background, target_0, target_1):
-        return ["key", F.col("n"), *[c.cast("float").alias(name) for name, c in
-                                     [("background", background), ("target_0", target_0), ("target_1", target_1)]]]
-
     b, t = F.col("background_prior"), F.col("target_prior")
-    gain = lambda count, usual, p: F.log(usual + p) - F.log(F.col(count) + p)
+    gain = lambda count, usual, prior: F.log(usual + prior) - F.log(F.col(count) + prior)
     follows = [F.log(F.col(m) + STRENGTH) for m in ("background", "target", "target")]
-    (seen.withColumn("n", F.col("background")).select(columns(gain("background", 1, b), gain("target", 0, t), gain("target", 1, t)))
-     .unionByName(words.select(F.col("word").alias("key"), F.col("background").alias("n"), b, t).select(columns(-F.log(1 + b), -F.log(t), -F.log(1 + t))))
-     .unionByName(counts.where(word == ANY).withColumn("n", F.col("background")).select(columns(*follows)))
+    once = [-F.log(1 + b), -F.log(t), -F.log(1 + t)]
+
+    def terms(rows: DataFrame, key, values: list) -> DataFrame:
+        named = zip(("gain", "gain_0", "gain_1"), values)
+        return rows.select(key.alias("key"), F.col("background").alias("n"), *[v.cast("float").alias(name) for name, v in named])
+
+    (terms(seen, F.col("key"), [gain("background", 1, b), gain("target", 0, t), gain("target", 1, t)])
+     .unionByName(terms(words, F.col("word"), [x + y for x, y in zip(once, follows)]))
+     .unionByName(terms(words, F.shiftleft("word", HALF), follows))
+     .unionByName(terms(counts.where(word == ANY), F.col("key"), follows))
      .write.parquet(f"{scratch}/terms"))
     return spark.read.parquet(f"{scratch}/terms")
 
@@ -143,9 +149,9 @@ def score_texts(texts: DataFrame, terms: DataFrame) -> DataFrame:
 
     ``texts`` (doc_id, text, target) are those that the models were fitted on, or some of them.
     """
-    least = (terms.agg(F.sum("n")).first()[0] or 0) / COMMON
+    least = (terms.where(F.col("key").between(START + 1, (1 << HALF) - 1)).agg(F.sum("n")).first()[0] or 0) / COMMON
     common = terms.where(F.col("n") >= least).drop("n").toArrow().sort_by("key")
-    shared = texts.sparkSession.sparkContext.broadcast([common[c].to_numpy() for c in ("key", "background", "target_0", "target_1")])
+    shared = texts.sparkSession.sparkContext.broadcast([common[c].to_numpy() for c in ("key", "gain", "gain_0", "gain_1")])
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """A row for each text with the sums of its common terms, and one for each other term in it."""
@@ -153,26 +159,30 @@ def score_texts(texts: DataFrame, terms: DataFrame) -> DataFrame:
         for batch in by_length(batches):
             rows, before, words = word_pairs([t or "" for t in batch["text"]])
             ids, size, n_words = batch["row"].to_numpy(), len(batch), np.bincount(rows, minlength=len(batch))
-            keys, rows = term_keys(before, words), np.tile(rows, 3)
+            last = np.flatnonzero(np.diff(rows, append=size))
+            ends = (words[last] << np.uint64(HALF)).view(np.int64)
+            keys, of = term_keys(rows, before, words)
+            times = np.repeat(np.array([1, -1], dtype=np.int32), (len(keys), len(ends)))  # no word follows the last
+            keys, rows = np.concatenate((keys, ends)), np.concatenate((of, rows[last]))
             place = np.minimum(np.searchsorted(known, keys), max(0, len(known) - 1))
             found = known[place] == keys if len(known) else np.zeros(len(keys), dtype=bool)
             at, of = place[found], rows[found]
-            gains = np.where(ids[of] % 2 == 1, target[1][at], target[0][at])
+            gains = np.where(ids[of] % 2 == 1, target[1][at], target[0][at]) * times[found]
             yield pd.DataFrame({"row": ids, "key": mix(ids.view(np.uint64)).view(np.int64), "n": 0, "doc_id": batch["doc_id"].astype("Int64").array,
-                                "n_symbols": n_words, "target": np.bincount(of, gains, size), "background": np.bincount(of, background[at], size)})
-            rest = pd.DataFrame({"row": ids[rows[~found]], "key": keys[~found]}).groupby(["row", "key"], sort=False).size().reset_index(name="n")
+                                "n_symbols": n_words, "target": np.bincount(of, gains, size), "background": np.bincount(of, background[at] * times[found], size)})
+            rest = pd.DataFrame({"row": ids[rows[~found]], "key": keys[~found], "n": times[~found]})
             yield rest.assign(doc_id=pd.array([None] * len(rest), dtype="Int64"), n_symbols=0, target=0.0, background=0.0)
 
     schema = "row long, key long, n int, doc_id long, n_symbols long, target double, background double"
     numbered = texts.select("doc_id", "text", (F.monotonically_increasing_id() * 2 + F.col("target")).alias("row"))
     whole = F.when(F.col("n") == 0, F.struct("doc_id", "n_symbols", "target", "background")).alias("whole")
     parts = numbered.mapInPandas(read, schema).select("row", "key", "n", whole)
-    rare = terms.where(F.col("n") < least).select("key", "background", F.array("target_0", "target_1").alias("target"))
-    joined = parts.join(rare, "key", "left").where("whole is not null or target is not null")
+    rare = terms.where(F.col("n") < least).select("key", "gain", "gain_0", "gain_1")
+    joined = parts.join(rare, "key", "left").where("whole is not null or gain is not null")
     total = lambda m, gain: F.sum(F.when(F.col("n") == 0, F.col(f"whole.{m}")).otherwise(F.col("n") * gain))
     sums = joined.groupBy("row").agg(
         F.max("whole.doc_id").alias("doc_id"), F.max("whole.n_symbols").alias("n_symbols"),
-        total("target", F.get("target", F.col("row") % 2)).alias("t"), total("background", F.col("background")).alias("b"))
+        total("target", F.when(F.col("row") % 2 == 1, F.col("gain_1")).otherwise(F.col("gain_0"))).alias("t"), total("background", F.col("gain")).alias("b"))
     mean = lambda c: F.when(F.col("n_symbols") > 0, F.col(c) / F.col("n_symbols"))
     return sums.select("doc_id", "n_symbols", mean("t").alias("target_loss"), mean("b").alias("background_loss"), (mean("t") - mean("b")).alias("difference"))
 
