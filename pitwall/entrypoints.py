@@ -16,8 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.plans import (
-    approx, documents, dominance, features, graph, laps, model, models, names, odds, publish, quality, repair, revisions,
-    seasons, stints,
+    approx, documents, dominance, duels, features, graph, laps, model, models, names, odds, publish, quality, repair, revisions,
+    seasons, stints, timeline,
 )
 from pitwall.plans.pipeline import PRESENTATION, PROCESSED, Lakehouse
 from pitwall.plans.state import DropState
@@ -307,6 +307,20 @@ def stint_pace(spark: SparkSession, landing_dir: str) -> DataFrame:
     return stints.stint_pace(st.lap_times("milliseconds"), st.pit_stops())
 
 
+def close_battles(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return duels.close_battles(current_state(spark, landing_dir).lap_times("milliseconds"))
+
+
+def undercuts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    st = current_state(spark, landing_dir)
+    return duels.undercuts(st.lap_times("milliseconds"), st.pit_stops())
+
+
+def race_timeline(spark: SparkSession, landing_dir: str) -> DataFrame:
+    st = current_state(spark, landing_dir)
+    return timeline.race_timeline(st.lap_times("milliseconds", "position"), st.pit_stops(), st.results())
+
+
 def qualifying_times(spark: SparkSession, landing_dir: str) -> DataFrame:
     return laps.qualifying_times(current_state(spark, landing_dir).qualifying())
 
@@ -369,6 +383,11 @@ def standings_by_round(spark: SparkSession, landing_dir: str) -> DataFrame:
     return seasons.standings_by_round(st.results(), st.race_facts())
 
 
+def rescored_titles(spark: SparkSession, landing_dir: str) -> DataFrame:
+    st = current_state(spark, landing_dir)
+    return seasons.rescored_titles(st.results(), st.race_facts())
+
+
 def season_points_progression(spark: SparkSession, landing_dir: str) -> DataFrame:
     st = current_state(spark, landing_dir)
     return seasons.season_points_progression(st.results(), st.race_facts())

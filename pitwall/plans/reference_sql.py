@@ -24,6 +24,7 @@ COMPLETE = (
     "orphan_results", "result_corrections", "dimension_changes", "constructor_history",
     "driver_history", "drop_inventory", "lap_totals_check", "late_arrivals",
     "repair_scored_results", "standings_revisions", "entry_features", "neutralised_periods",
+    "close_battles", "undercuts", "race_timeline", "rescored_titles",
 )
 
 

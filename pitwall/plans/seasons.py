@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.operators import conditional_count, rank_global, top_k_with_ties
+from pitwall.operators import conditional_count, rank_global, rank_within, top_k_with_ties
 
 def _pos():
     return F.col("position")
@@ -223,3 +223,28 @@ def circuit_summary(results: DataFrame, races: DataFrame, circuits: DataFrame) -
     return agg.join(circuits.select("circuit_id", "name", "country"), on="circuit_id", how="left").select(
         "circuit_id", "name", "country", "races", "first_season", "last_season", "winners"
     )
+
+
+# Points for positions 1, 2 and so on.
+POINTS_SYSTEMS = {
+    "score": [10, 9, 8, 7, 6, 5, 4, 3, 2, 1],
+    "top_ten": [25, 18, 15, 12, 10, 8, 6, 4, 2, 1],
+    "top_six": [9, 6, 4, 3, 2, 1],
+}
+
+
+def rescored_titles(results: DataFrame, races: DataFrame, systems: dict[str, list[float]] = POINTS_SYSTEMS) -> DataFrame:
+    """Every season's standings under each points system, beside the rank by the points awarded at the time.
+
+    Positions that a system does not list, and unclassified results, score 0.
+    Equal points are separated by wins; drivers equal in both share a rank.
+    """
+    rows = _with_races(results, races.select("race_id", "race_year"))
+    worth = lambda points: F.coalesce(F.get(F.array(*[F.lit(float(p)) for p in points]), _pos() - 1), F.lit(0.0))
+    totals = rows.groupBy("race_year", "driver_id").agg(
+        conditional_count(_pos() == 1).alias("wins"), F.sum(F.col("points").cast("double")).alias("delivered"),
+        F.array(*[F.struct(F.lit(name).alias("system"), F.sum(worth(points)).alias("points")) for name, points in systems.items()]).alias("scored"))
+    ranked = rank_within(totals, ["race_year"], ["delivered", "wins"], "delivered_rank")
+    each = ranked.select("race_year", "driver_id", "wins", "delivered_rank", F.inline("scored"))
+    return rank_within(each, ["race_year", "system"], ["points", "wins"]).select(
+        "race_year", "system", "driver_id", "points", "rank", "delivered_rank")
