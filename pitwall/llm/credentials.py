@@ -5,7 +5,7 @@ strings.  Other parts are too common to report alone: high-entropy strings that
 may be secret keys, and endpoint addresses.  Such weak candidates are reported
 only where a complementary part stands within the same scope of ``scope``
 characters: a key next to an access identifier, an endpoint next to an
-identifier, a key or an assignment.
+identifier, a key or an assignment.  A key next to an endpoint is reported too.
 
 Everything is DataFrame operations.  A regular expression marks its matches in
 the text, and the lengths of the pieces between the marks give the positions.
@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 
 from pitwall.session import run_folder
 
-MARK, CUT = "\x01", "\x02"
+MARK, CUT, OTHER = "\x01", "\x02", "\x03"  # the first two are for marking; a text's own become the third
+CHUNK = 256  # pieces of a text whose matches are gathered at a time; even, as every second piece is a match
+SPANS = "array<struct<start:int,end:int,kind:string>>"
 # kind: (pattern before the value, pattern of the value, least length of the value)
 STRONG = {
     "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?""", r"[A-Za-z0-9+/_.=-]+", 8),
@@ -35,23 +37,31 @@ WEAK = {
     "key": ("", r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]{0,39}[0-9])(?=[a-z0-9+/]{0,39}[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/])", 40),
     "endpoint": ("", r"https?://[A-Za-z0-9.-]+(?::[0-9]+)?", 8),
 }
-COMPLEMENTS = {"key": ["access"], "endpoint": ["access", "key", "assign"]}
+COMPLEMENTS = {"key": ["access", "endpoint"], "endpoint": ["access", "key", "assign"]}
 
 
 def spans(text: Column, kind: str, before: str, value: str, least: int) -> Column:
     """Array of (start, end, kind): the leftmost non-overlapping matches whose value is long enough."""
-    marked = F.regexp_replace(F.translate(text, MARK + CUT, "  "), f"({before})({value})", f"{MARK}$1{CUT}$2{MARK}")
+    marked = F.regexp_replace(F.translate(text, MARK + CUT, OTHER * 2), f"({before})({value})", f"{MARK}$1{CUT}$2{MARK}")
     pieces = F.split(marked, MARK)
-    start = F.aggregate(
-        pieces,
-        F.struct(F.lit(0).alias("at"), F.lit(False).alias("match"), F.array().cast("array<struct<start:int,end:int,kind:string>>").alias("found")),
-        lambda a, p: F.struct(
+    none = F.array().cast(SPANS)
+
+    def add(a: Column, p: Column) -> Column:
+        """Step over a piece, and note it if it is a match of enough length."""
+        span = F.struct(a["at"].alias("start"), (a["at"] + F.length(p) - 1).alias("end"), F.lit(kind).alias("kind"))
+        return F.struct(
             (a["at"] + F.length(p) - a["match"].cast("int")).alias("at"), (~a["match"]).alias("match"),
-            F.when(a["match"] & (F.length(p) - F.instr(p, CUT) >= least),
-                   F.concat(a["found"], F.array(F.struct(a["at"].alias("start"), (a["at"] + F.length(p) - 1).alias("end"), F.lit(kind).alias("kind")))))
-            .otherwise(a["found"]).alias("found")),
-        lambda a: a["found"])
-    return F.when(F.instr(marked, MARK) > 0, start).otherwise(F.array().cast("array<struct<start:int,end:int,kind:string>>"))
+            F.when(a["match"] & (F.length(p) - F.instr(p, CUT) >= least), F.concat(a["found"], F.array(span))).otherwise(a["found"]).alias("found"),
+            a["done"].alias("done"))
+
+    def add_chunk(a: Column, i: Column) -> Column:
+        start = F.struct(a["at"].alias("at"), F.lit(False).alias("match"), none.alias("found"), a["done"].alias("done"))
+        return F.aggregate(F.slice(pieces, i * CHUNK + 1, F.lit(CHUNK)), start, add,
+                           lambda x: F.struct(x["at"].alias("at"), F.concat(x["done"], F.array(x["found"])).alias("done")))
+
+    chunks = F.sequence(F.lit(0), F.floor((F.size(pieces) - 1) / CHUNK).cast("int"))
+    found = F.aggregate(chunks, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("done")), add_chunk, lambda a: F.flatten(a["done"]))
+    return F.when(F.instr(marked, MARK) > 0, found).otherwise(none)
 
 
 def find_parts(docs: DataFrame) -> DataFrame:
@@ -82,7 +92,7 @@ def scan_credentials(docs: DataFrame, scratch: str, scope: int = 256) -> DataFra
     """Per document its ``strong`` spans and the ``linked`` weak ones; ``scratch`` is a new folder for the parts."""
     find_parts(docs).write.parquet(f"{scratch}/parts")
     parts = docs.sparkSession.read.parquet(f"{scratch}/parts")
-    none = F.array().cast("array<struct<start:int,end:int,kind:string>>")
+    none = F.array().cast(SPANS)
     links = link_parts(parts, scope)
     return parts.join(links, "text_key", "left").select("doc_id", "strong", F.coalesce("linked", none).alias("linked"))
 
