@@ -15,7 +15,8 @@ therefore a sum of terms: one for each word, as if every pair were seen once,
 and a correction for each pair seen more often.  Only those terms are kept.
 Words and pairs that make up at least one in ``COMMON`` of their kind, which are
 ``COMMON`` of each at most, are looked up where the text is read; the others are
-joined, and none of them is frequent.
+joined, and none of them is frequent.  Each of those sets one of ``MARKS`` bits,
+a table of fixed size by which most pairs without a term are left out of the join.
 
 Odd input: a null or empty text has no words and null losses; a table without
 target texts gives a uniform target model; an empty table gives an empty
@@ -36,6 +37,8 @@ from pitwall.llm.hashing import mix, span_hashes
 from pitwall.session import run_folder
 
 COMMON = 1 << 20
+MARKS = 1 << 27
+FEW_IDS = 1 << 20  # ids that are small enough to send to every task
 STRENGTH = 10.0  # words' worth of trust in the single-word model
 BLANK, WORD, ALONE = 0, 1, 2
 ANY, START = 0, 1  # in a key: any word; the start of a text
@@ -94,14 +97,22 @@ def count_terms(texts: DataFrame) -> DataFrame:
             target = np.bincount(place, batch["target"].to_numpy(dtype=float)[rows], len(keys))
             bucket = (mix(keys.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
-            some, first = np.unique(bucket[order], return_index=True)
-            cut = lambda values: np.split(values[order], first[1:]) if len(some) else []
-            yield pd.DataFrame({"bucket": some, "key": cut(keys), "target": cut(target.astype(np.int32)),
-                                "background": cut(np.bincount(place, minlength=len(keys)).astype(np.int32))})
-
-    counted = texts.select("text", "target").mapInPandas(count, "bucket long, key array<long>, target array<int>, background array<int>")
-    each = counted.repartition("bucket").select("bucket", F.inline(F.arrays_zip("key", "target", "background")))
-    return each.groupBy("bucket", "key").agg(F.sum("target").alias("target"), F.sum("background").alias("background")).drop("bucket")
+            total = np.bincount(place, minlength=len(keys))
+            for flag in (0, 1, None):  # keys seen once need no counts beside them
+                held = order[(total[order] == 1) & (target[order] == flag)] if flag is not None else order[total[order] > 1]
+                if not len(held):
+                    continue
+                some, first = np.unique(bucket[held], return_index=True)
+                cut = lambda values: np.split(values[held], first[1:])
+                none = [None] * len(some)
+                yield pd.DataFrame({"bucket": some, "flag": pd.array([flag] * len(some), dtype="Int32"), "key": cut(keys),
+                                    "target": cut(target.astype(np.int32)) if flag is None else none,
+                                    "background": cut(total.astype(np.int32)) if flag is None else none})
+
+    counted = texts.select("text", "target").mapInPandas(count, "bucket long, flag int, key array<long>, target array<int>, background array<int>")
+    each = counted.repartition("bucket").select("bucket", "flag", "target", "background", F.posexplode("key").alias("nth", "key"))
+    count_of = lambda column, once: F.sum(F.coalesce(F.get(column, F.col("nth")), once)).alias(column)
+    return each.groupBy("bucket", "key").agg(count_of("target", F.col("flag")), count_of("background", F.lit(1))).drop("bucket")
 
 
 def fit_models(texts: DataFrame, scratch: str) -> DataFrame:
@@ -144,6 +155,23 @@ def fit_models(texts: DataFrame, scratch: str) -> DataFrame:
     return spark.read.parquet(f"{scratch}/terms")
 
 
+def mark_terms(terms: DataFrame) -> np.ndarray:
+    """A table of ``MARKS`` bits, in which each term's key sets one."""
+    mark = F.col("key").bitwiseXOR(F.shiftrightunsigned("key", HALF + 3)).bitwiseAND(F.lit(MARKS - 1))
+    width = 1 << 15  # bits in one bitmap of Spark's
+    rows = terms.groupBy(F.shiftright(mark, 15).alias("nth")).agg(F.bitmap_construct_agg(mark.bitwiseAND(width - 1)).alias("bits"))
+    table = np.zeros((MARKS // width, width // 8), dtype=np.uint8)
+    for nth, bits in rows.collect():  # MARKS / 8 bytes at most
+        table[nth] = np.frombuffer(bits, dtype=np.uint8)
+    return table.ravel()
+
+
+def is_marked(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    keys = keys.view(np.uint64)
+    mark = (keys ^ (keys >> np.uint64(HALF + 3))) & np.uint64(MARKS - 1)
+    return (table[mark >> np.uint64(3)] >> (mark & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
 def score_texts(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """Mean loss of each text under both models, and their difference.
 
@@ -151,11 +179,13 @@ def score_texts(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """
     least = (terms.where(F.col("key").between(START + 1, (1 << HALF) - 1)).agg(F.sum("n")).first()[0] or 0) / COMMON
     common = terms.where(F.col("n") >= least).drop("n").toArrow().sort_by("key")
-    shared = texts.sparkSession.sparkContext.broadcast([common[c].to_numpy() for c in ("key", "gain", "gain_0", "gain_1")])
+    rare = terms.where(F.col("n") < least).select("key", "gain", "gain_0", "gain_1")
+    tables = [mark_terms(rare), *[common[c].to_numpy() for c in ("key", "gain", "gain_0", "gain_1")]]
+    shared = texts.sparkSession.sparkContext.broadcast(tables)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """A row for each text with the sums of its common terms, and one for each other term in it."""
-        known, background, *target = shared.value
+        """A row for each text with the sums of its common terms, and one for each other key in it that may have a term."""
+        marks, known, background, *target = shared.value
         for batch in by_length(batches):
             rows, before, words = word_pairs([t or "" for t in batch["text"]])
             ids, size, n_words = batch["row"].to_numpy(), len(batch), np.bincount(rows, minlength=len(batch))
@@ -170,14 +200,15 @@ def score_texts(texts: DataFrame, terms: DataFrame) -> DataFrame:
             gains = np.where(ids[of] % 2 == 1, target[1][at], target[0][at]) * times[found]
             yield pd.DataFrame({"row": ids, "key": mix(ids.view(np.uint64)).view(np.int64), "n": 0, "doc_id": batch["doc_id"].astype("Int64").array,
                                 "n_symbols": n_words, "target": np.bincount(of, gains, size), "background": np.bincount(of, background[at] * times[found], size)})
-            rest = pd.DataFrame({"row": ids[rows[~found]], "key": keys[~found], "n": times[~found]})
+            other = np.flatnonzero(~found)
+            other = other[is_marked(marks, keys[other])]
+            rest = pd.DataFrame({"row": ids[rows[other]], "key": keys[other], "n": times[other]})
             yield rest.assign(doc_id=pd.array([None] * len(rest), dtype="Int64"), n_symbols=0, target=0.0, background=0.0)
 
     schema = "row long, key long, n int, doc_id long, n_symbols long, target double, background double"
     numbered = texts.select("doc_id", "text", (F.monotonically_increasing_id() * 2 + F.col("target")).alias("row"))
     whole = F.when(F.col("n") == 0, F.struct("doc_id", "n_symbols", "target", "background")).alias("whole")
     parts = numbered.mapInPandas(read, schema).select("row", "key", "n", whole)
-    rare = terms.where(F.col("n") < least).select("key", "gain", "gain_0", "gain_1")
     joined = parts.join(rare, "key", "left").where("whole is not null or gain is not null")
     total = lambda m, gain: F.sum(F.when(F.col("n") == 0, F.col(f"whole.{m}")).otherwise(F.col("n") * gain))
     sums = joined.groupBy("row").agg(
@@ -191,5 +222,6 @@ def domain_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document against the texts that are labelled as being of good quality."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     good = spark.read.parquet(f"{sf_dir}/labels.parquet").where("quality = 1").select("doc_id").distinct()
+    good = F.broadcast(good) if good.count() <= FEW_IDS else good
     flagged = docs.select("doc_id", "text").join(good.withColumn("target", F.lit(1)), "doc_id", "left").fillna(0, ["target"])
     return score_texts(flagged, fit_models(flagged, run_folder(spark, "domain_scores")))
