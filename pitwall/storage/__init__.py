@@ -19,11 +19,14 @@ from pitwall.storage.tables import (
     TableSpec,
     check_merge_keys,
     drop_partitions_append,
+    keep_latest,
     overwrite_partitions,
     replace_keys,
     replace_table,
     rewrite_table,
+    stage_rows,
     swap_in,
+    take_in,
     upsert_columns,
     upsert_rows,
     write_overwrite,
@@ -33,10 +36,10 @@ from pitwall.storage.tables import (
 __all__ = [
     "Layer", "MergeKeyError", "Partitioning", "TableSpec", "check_merge_keys",
     "create_layer", "drop_partitions_append", "ensure_table", "external_csv_table",
-    "external_json_table", "external_table", "overwrite_partitions", "publish_folder", "publish_query",
+    "external_json_table", "external_table", "keep_latest", "overwrite_partitions", "publish_folder", "publish_query",
     "redefine_external_table",
     "replace_keys", "replace_table",
     "rewrite_table",
-    "reset_layer", "swap_in", "temp_view", "upsert_columns", "upsert_rows", "write_overwrite",
+    "reset_layer", "stage_rows", "swap_in", "take_in", "temp_view", "upsert_columns", "upsert_rows", "write_overwrite",
     "write_partitioned",
 ]
