@@ -13,28 +13,27 @@ Two kinds of jobs:
   write and the checkpoint commit) skip what it already applied, and a drop
   older than one already applied stops the stream instead of being applied out
   of order.
-* **Live boards** (``live_positions_stream``, ``fastest_laps_stream``) keep
-  per-key state with ``applyInPandasWithState``: per driver and race its laps,
-  per race every driver's lap times.  A later delivery of a lap replaces the
-  earlier one.  State per key is bounded by the laps of one race.
+* **Live boards** (``live_positions_stream``, ``fastest_laps_stream``) keep the
+  current laps in a stored table, where a later delivery of a lap replaces the
+  earlier one, and work out the boards of the races around the new laps from
+  it.  What they remember lies on disk, not in memory, and outlives a restart;
+  a re-executed micro-batch changes nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from pitwall.operators import latest_by_key
 from pitwall.plans import model
 from pitwall.plans.pipeline import PRESENTATION, PROCESSED, Lakehouse
 from pitwall.sources import dataset
-from pitwall.storage import Partitioning, TableSpec, replace_keys, upsert_rows
+from pitwall.storage import Partitioning, TableSpec, keep_latest, overwrite_partitions, replace_keys, upsert_rows
 
 
 def incoming_stream(spark: SparkSession, incoming: str, name: str) -> DataFrame:
@@ -80,9 +79,8 @@ def _current_results(rows: DataFrame, lake: Lakehouse) -> DataFrame:
     return latest_by_key(per_drop, ["result_id", "race_id"])
 
 
-def _start(df: DataFrame, fn, checkpoint: str, available_now: bool, name: str,
-           output_mode: str = "append") -> StreamingQuery:
-    w = df.writeStream.queryName(name).outputMode(output_mode).option("checkpointLocation", checkpoint)
+def _start(df: DataFrame, fn, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
+    w = df.writeStream.queryName(name).option("checkpointLocation", checkpoint)
     w = w.foreachBatch(fn)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
@@ -153,120 +151,50 @@ def driver_standings_stream(spark: SparkSession, incoming: str, lake: Lakehouse,
 
 # ----------------------------------------------------------------- live boards
 
-LIVE_OUT = "race_id BIGINT, driver_id BIGINT, last_lap INT, position INT, laps BIGINT"
-LIVE_STATE = "laps ARRAY<INT>, positions ARRAY<INT>, drops ARRAY<STRING>"
-FASTEST_OUT = "race_id BIGINT, driver_id BIGINT, lap INT, milliseconds INT"
-FASTEST_STATE = "drivers ARRAY<BIGINT>, laps ARRAY<INT>, times ARRAY<INT>, drops ARRAY<STRING>"
-
-
-def _live_update_fn():
-    """The per-(race, driver) state function of the live board.
-
-    Built in a factory so Spark ships it to executors by value; it needs only
-    pandas there.
-    """
-
-    def update(key, batches, state):
-        race_id, driver_id = key
-        if state.exists:
-            laps, positions, drops = state.get
-            stored = pd.DataFrame({"lap": list(laps), "position": list(positions), "drop": list(drops)})
-        else:
-            stored = pd.DataFrame({"lap": [], "position": [], "drop": []})
-        incoming = pd.concat(
-            [b.rename(columns={"file_date": "drop"})[["lap", "position", "drop"]] for b in batches],
-            ignore_index=True,
-        )
-        # A later drop's delivery of a lap replaces the earlier one; repeats collapse.
-        both = pd.concat([stored, incoming], ignore_index=True).sort_values("drop", kind="stable")
-        cur = both.drop_duplicates(subset=["lap"], keep="last").sort_values("lap")
-        positions = [None if pd.isna(x) else int(x) for x in cur["position"]]
-        state.update(([int(x) for x in cur["lap"]], positions, [str(x) for x in cur["drop"]]))
-        yield pd.DataFrame({
-            "race_id": [race_id], "driver_id": [driver_id], "last_lap": [int(cur["lap"].iloc[-1])],
-            "position": pd.array([positions[-1]], dtype="Int32"), "laps": [len(cur)],
-        })
-
-    return update
-
-
-def _fastest_update_fn():
-    """The per-race state function of the fastest-lap board (shipped by value)."""
-
-    def update(key, batches, state):
-        (race_id,) = key
-        cols = ["driver", "lap", "ms", "drop"]
-        if state.exists:
-            drivers, laps, times, drops = state.get
-            stored = pd.DataFrame(
-                {"driver": list(drivers), "lap": list(laps), "ms": list(times), "drop": list(drops)}
-            )
-        else:
-            stored = pd.DataFrame({c: [] for c in cols})
-        incoming = pd.concat(
-            [b.rename(columns={"driverId": "driver", "milliseconds": "ms", "file_date": "drop"})[cols]
-             for b in batches],
-            ignore_index=True,
-        )
-        both = pd.concat([stored, incoming], ignore_index=True).sort_values("drop", kind="stable")
-        cur = both.drop_duplicates(subset=["driver", "lap"], keep="last")
-        times = [None if pd.isna(x) else int(x) for x in cur["ms"]]
-        state.update((
-            [int(x) for x in cur["driver"]], [int(x) for x in cur["lap"]], times,
-            [str(x) for x in cur["drop"]],
-        ))
-        timed = cur.assign(ms=pd.array(times, dtype="Int64")).dropna(subset=["ms"])
-        if timed.empty:
-            return
-        best = int(timed["ms"].min())
-        hit = timed[timed["ms"] == best].sort_values(["driver", "lap"]).iloc[0]
-        yield pd.DataFrame({
-            "race_id": [race_id], "driver_id": [int(hit["driver"])], "lap": [int(hit["lap"])],
-            "milliseconds": [best],
-        })
-
-    return update
-
-
 LIVE_BOARD = TableSpec(
-    "live_positions", LIVE_OUT,
+    "live_positions", "race_id BIGINT, driver_id BIGINT, last_lap INT, position INT, laps BIGINT",
     keys=("race_id", "driver_id"), partitioning=model.race_bucket(),
 )
 FASTEST_BOARD = TableSpec(
-    "live_fastest_laps", FASTEST_OUT,
+    "live_fastest_laps", "race_id BIGINT, driver_id BIGINT, lap INT, milliseconds INT",
     keys=("race_id",), partitioning=model.race_bucket(),
 )
 
 
-def _board_sink(lake: Lakehouse, spec: TableSpec):
+def _board_stream(spark: SparkSession, incoming: str, lake: Lakehouse, checkpoint: str, available_now: bool,
+                  spec: TableSpec, value: str, board: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
+    """Keeps ``board``, figures over the current laps with their ``value``, up to date in table ``spec``."""
+    laps = incoming_stream(spark, incoming, "lap_times").select(
+        F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap", value, "file_date")
+    current = TableSpec(f"{spec.name}_laps", f"race_id BIGINT, driver_id BIGINT, lap INT, {value} INT, file_date STRING",
+                        keys=("race_id", "driver_id", "lap"), partitioning=spec.partitioning)
+
     def run(batch: DataFrame, epoch_id: int) -> None:
-        upsert_rows(batch, lake.layers[PRESENTATION], spec)
+        if not batch.isEmpty():
+            around = keep_latest(batch, lake.layers[PROCESSED], current, "file_date")
+            overwrite_partitions(board(around), lake.layers[PRESENTATION], spec)
 
-    return run
+    return _start(laps, run, checkpoint, available_now, spec.name)
 
 
 def live_positions_stream(spark: SparkSession, incoming: str, lake: Lakehouse, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
     """Latest lap, running position and lap count per driver and race, as laps land."""
-    laps = incoming_stream(spark, incoming, "lap_times").select(
-        F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap", "position",
-        "file_date",
-    )
-    board = laps.groupBy("race_id", "driver_id").applyInPandasWithState(
-        _live_update_fn(), LIVE_OUT, LIVE_STATE, "update", GroupStateTimeout.NoTimeout
-    )
-    return _start(board, _board_sink(lake, LIVE_BOARD), checkpoint, available_now, "live_positions",
-                  "update")
+
+    def board(laps: DataFrame) -> DataFrame:
+        last = F.max(F.struct("lap", "position"))
+        per_driver = laps.groupBy("race_id", "driver_id").agg(last.alias("last"), F.count(F.lit(1)).alias("laps"))
+        return per_driver.select("race_id", "driver_id", F.col("last.lap").alias("last_lap"), "last.position", "laps")
+
+    return _board_stream(spark, incoming, lake, checkpoint, available_now, LIVE_BOARD, "position", board)
 
 
 def fastest_laps_stream(spark: SparkSession, incoming: str, lake: Lakehouse, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """The running fastest lap of each race and who holds it, as laps land."""
-    laps = incoming_stream(spark, incoming, "lap_times").select(
-        F.col("raceId").alias("race_id"), "driverId", "lap", "milliseconds", "file_date"
-    )
-    board = laps.groupBy("race_id").applyInPandasWithState(
-        _fastest_update_fn(), FASTEST_OUT, FASTEST_STATE, "update", GroupStateTimeout.NoTimeout
-    )
-    return _start(board, _board_sink(lake, FASTEST_BOARD), checkpoint, available_now, "fastest_laps",
-                  "update")
+
+    def board(laps: DataFrame) -> DataFrame:
+        fastest = F.min(F.struct("milliseconds", "driver_id", "lap"))
+        return laps.where("milliseconds is not null").groupBy("race_id").agg(fastest.alias("best")).select("race_id", "best.*")
+
+    return _board_stream(spark, incoming, lake, checkpoint, available_now, FASTEST_BOARD, "milliseconds", board)

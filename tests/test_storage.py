@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pitwall.storage import (
     Layer,
     MergeKeyError,
+    keep_latest,
     Partitioning,
     TableSpec,
     drop_partitions_append,
@@ -211,3 +212,14 @@ def test_replaced_keys_leave_no_row_behind(spark, scratch):
     assert _state(layer) == {(1, 1): "new", (2, 1): "b", (30, 1): "c", (41, 1): "d"}
     replace_keys(layer.read(SPEC).where("race_id = 30"), layer.read(SPEC).limit(0), layer, SPEC)  # the last row of its partition
     assert _state(layer) == {(1, 1): "new", (2, 1): "b", (41, 1): "d"}
+
+
+def test_latest_rows_stay_whatever_order_they_come_in(spark, scratch):
+    layer = Layer(spark, scratch, "latest")
+    spec = TableSpec("laps", "race_id BIGINT, lap INT, ms INT, file_date STRING", ("race_id", "lap"), Partitioning("bucket", "race_id", 10))
+    rows = lambda *r: spark.createDataFrame(r, "race_id long, lap int, ms int, file_date string")
+    keep_latest(rows((1, 1, 90, "b"), (1, 2, 91, "b"), (11, 1, 80, "b")), layer, spec, "file_date")
+    for _ in range(2):
+        around = keep_latest(rows((1, 1, 99, "a"), (1, 2, 92, "c")), layer, spec, "file_date")
+    assert sorted(r.ms for r in around.collect()) == [90, 92]
+    assert sorted(r.ms for r in layer.read(spec).collect()) == [80, 90, 92]
