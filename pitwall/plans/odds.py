@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BATCHES = 10  # simulations of a season are spread over this many tasks
-DRIVERS = 256  # drivers whose totals a task holds at a time
+TOTALS = 1 << 21  # totals, or repeats of races, that a task holds at a time
 
 
 def known_results(results: DataFrame, races: DataFrame, share: float) -> DataFrame:
@@ -34,26 +34,22 @@ def simulate(season: pd.DataFrame, runs: int, draw: np.random.Generator) -> pd.S
     one draw stands for all races to come.
     """
     known, later = int(season["known"].iloc[0]), int(season["later"].iloc[0])
-    repeats = 1.0 + draw.multinomial(later, np.full(known, 1 / known), size=runs)
-    best, ties = np.full((runs, 2), -np.inf), np.zeros(runs)
-    drivers = np.sort(season["driver_id"].unique())
-    place = np.searchsorted(drivers, season["driver_id"])
-
-    def totals(first: int) -> np.ndarray:
-        """Points and wins in each run, for the drivers from ``first`` on."""
-        part = season[(place >= first) & (place < first + DRIVERS)]
-        figures = np.zeros((2, known, min(DRIVERS, len(drivers) - first)))
-        at = np.searchsorted(drivers, part["driver_id"]) - first
-        figures[0, part["nth"] - 1, at], figures[1, part["nth"] - 1, at] = part["points"], part["wins"]
-        return np.round(np.einsum("rk,fkd->drf", repeats, figures, optimize=True), 6)
-
-    for first in range(0, len(drivers), DRIVERS):
-        for total in totals(first):
-            better = (total[:, 0] > best[:, 0]) | ((total[:, 0] == best[:, 0]) & (total[:, 1] > best[:, 1]))
-            level = (total == best).all(axis=1)
-            best[better], ties[better] = total[better], 1
-            ties[level] += 1
-    shares = [((total == best).all(axis=1) / ties).sum() for first in range(0, len(drivers), DRIVERS) for total in totals(first)]
+    drivers, place = np.unique(season["driver_id"], return_inverse=True)
+    # A row for each driver and race, not a cell for each pair: most drivers miss most races of a large season.
+    order = np.argsort(place, kind="stable")
+    starts = np.searchsorted(place[order], np.arange(len(drivers)))
+    nth = season["nth"].to_numpy()[order] - 1
+    points, wins = (season[name].to_numpy(dtype=float)[order] for name in ("points", "wins"))
+    shares = np.zeros(len(drivers))
+    step = max(1, TOTALS // max(known, len(nth)))
+    for first in range(0, runs, step):
+        repeats = 1.0 + draw.multinomial(later, np.full(known, 1 / known), size=min(step, runs - first))
+        raced = repeats.T[nth]
+        total, won = (np.round(np.add.reduceat(raced * figure[:, None], starts), 6) for figure in (points, wins))
+        best = total == total.max(axis=0)
+        won[~best] = -np.inf
+        champion = won == won.max(axis=0)
+        shares += (champion / champion.sum(axis=0)).sum(axis=1)
     return pd.Series(shares, index=drivers)
 
 
