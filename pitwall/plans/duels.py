@@ -1,8 +1,8 @@
 """Duels on track: drivers who ran close together for laps on end, and places won by stopping first.
 
-Both compare elapsed race times.  Two drivers are compared only if their times
-fall into the same or neighbouring cells as wide as the gap looked for, so a
-large field is never paired up whole.
+Both compare elapsed race times, and only those of drivers no further apart than
+the gap looked for, so a large field is never paired up whole.  Laps dealt out
+by race stay where they are.
 """
 
 from __future__ import annotations
@@ -24,22 +24,22 @@ def close_battles(laps: DataFrame, max_gap: int = 1000, min_laps: int = 3) -> Da
 
     The driver ahead is the one with less elapsed time, ``driver_a`` if equal.
     """
-    cell = F.floor(F.col("elapsed_ms") / (max_gap + 1))
-    times = elapsed_times(laps)
-    first = times.select("race_id", "lap", cell.alias("cell"), F.col("driver_id").alias("driver_a"), F.col("elapsed_ms").alias("a_ms"))
-    second = times.select("race_id", "lap", F.explode(F.array(cell - 1, cell, cell + 1)).alias("cell"),
-                          F.col("driver_id").alias("driver_b"), F.col("elapsed_ms").alias("b_ms"))
-    close = first.join(second, ["race_id", "lap", "cell"]).where(
-        (F.col("driver_a") < F.col("driver_b")) & (F.abs(F.col("a_ms") - F.col("b_ms")) <= max_gap))
+    behind = Window.partitionBy("race_id", "lap").orderBy("elapsed_ms").rangeBetween(Window.currentRow, max_gap)
+    near = elapsed_times(laps).withColumn("near", F.collect_list(F.struct("driver_id", "elapsed_ms")).over(behind))
+    rivals = near.withColumn("rival", F.explode("near"))
+    gap = F.col("rival.elapsed_ms") - F.col("elapsed_ms")
+    # Drivers with equal times find each other twice.
+    close = rivals.where((gap > 0) | (F.col("driver_id") < F.col("rival.driver_id"))).select(
+        "race_id", "lap", F.least("driver_id", "rival.driver_id").alias("driver_a"), F.greatest("driver_id", "rival.driver_id").alias("driver_b"),
+        gap.alias("gap_ms"), F.col("driver_id").alias("ahead"))
     pair = ["race_id", "driver_a", "driver_b"]
     by_lap = Window.partitionBy(*pair).orderBy("lap")
-    ahead = F.when(F.col("a_ms") <= F.col("b_ms"), F.col("driver_a")).otherwise(F.col("driver_b"))
     # Consecutive laps keep their distance to the running number of close laps.
-    runs = close.withColumn("ahead", ahead).withColumns({
+    runs = close.withColumns({
         "run": F.col("lap") - F.row_number().over(by_lap),
         "swapped": (F.lag("lap").over(by_lap) == F.col("lap") - 1) & (F.lag("ahead").over(by_lap) != F.col("ahead"))})
     return runs.groupBy(*pair, "run").agg(
-        F.min("lap").alias("first_lap"), F.max("lap").alias("last_lap"), F.avg(F.abs(F.col("a_ms") - F.col("b_ms"))).alias("mean_gap_ms"),
+        F.min("lap").alias("first_lap"), F.max("lap").alias("last_lap"), F.avg("gap_ms").alias("mean_gap_ms"),
         F.count_if("swapped").alias("swaps"), F.max_by("ahead", "lap").alias("ahead_at_end"),
     ).where(F.col("last_lap") - F.col("first_lap") >= min_laps - 1).drop("run")
 

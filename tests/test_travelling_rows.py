@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from landing import lap, write_landing
 
+from pitwall import entrypoints
 from pitwall.entrypoints import lakehouse
 from pitwall.plans import quality
 from pitwall.storage.tables import MergeKeyError
@@ -35,3 +36,8 @@ def test_stored_laps_are_dealt_out_once(spark, small_dir):
     lake = lakehouse(spark, small_dir, "dealt")
     rows, _ = lake.state().checked(lake.specs["lap_times"])
     assert exchanges(rows) == 1
+
+
+@pytest.mark.parametrize("job", ["close_battles"])
+def test_reports_deal_laps_out_once(spark, small_dir, job):
+    assert exchanges(getattr(entrypoints, job)(spark, small_dir)) == 1
