@@ -51,7 +51,8 @@ def undercuts(laps: DataFrame, stops: DataFrame, max_gap: int = 3000, window: in
     that of the lap after the defender's; neither driver makes another stop
     between.  Below 0 the attacker is ahead.
     """
-    times = elapsed_times(laps)
+    # Worked out once and dealt by race for every use.
+    times, stops = elapsed_times(laps).repartition("race_id"), stops.repartition("race_id")
     at = lambda lap, driver, name: times.select("race_id", F.col("driver_id").alias(driver), F.col("lap").alias(lap), F.col("elapsed_ms").alias(name))
     by_lap = Window.partitionBy("race_id", "driver_id").orderBy("lap")
     alone = stops.select("race_id", "driver_id", "lap").distinct().withColumns(
