@@ -38,6 +38,7 @@ from pitwall.session import run_folder
 
 COMMON = 1 << 20
 MARKS = 1 << 27
+BUCKETS = 1 << 10  # of keys, in each batch of texts
 FEW_IDS = 1 << 20  # ids that are small enough to send to every task
 STRENGTH = 10.0  # words' worth of trust in the single-word model
 BLANK, WORD, ALONE = 0, 1, 2
@@ -86,23 +87,26 @@ def term_keys(rows: np.ndarray, before: np.ndarray, words: np.ndarray) -> tuple[
 def count_terms(texts: DataFrame) -> DataFrame:
     """(key, target, background): how often each word and word pair stands in the target texts and in all.
 
-    The keys travel in arrays, one for each batch of texts and bucket of keys.
+    The keys travel in arrays, one for each batch of texts and bucket of keys.  There are as many
+    buckets for a small corpus as for a large one, so the arrays grow in number with the texts alone,
+    unless so many tasks count that they need more buckets.
     """
-    buckets = 16 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(BUCKETS, 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in by_length(batches, chars=1 << 21):
             keys, rows = term_keys(*word_pairs([t or "" for t in batch["text"]]))
             keys, place = np.unique(keys, return_inverse=True)
             target = np.bincount(place, batch["target"].to_numpy(dtype=float)[rows], len(keys))
-            bucket = (mix(keys.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+            bucket = (mix(keys.view(np.uint64)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))  # short numbers are sorted fast
             order = np.argsort(bucket, kind="stable")
             total = np.bincount(place, minlength=len(keys))
             for flag in (0, 1, None):  # keys seen once need no counts beside them
                 held = order[(total[order] == 1) & (target[order] == flag)] if flag is not None else order[total[order] > 1]
                 if not len(held):
                     continue
-                some, first = np.unique(bucket[held], return_index=True)
+                first = np.flatnonzero(np.diff(bucket[held].astype(np.int64), prepend=-1))
+                some = bucket[held[first]].astype(np.int64)
                 cut = lambda values: np.split(values[held], first[1:])
                 none = [None] * len(some)
                 yield pd.DataFrame({"bucket": some, "flag": pd.array([flag] * len(some), dtype="Int32"), "key": cut(keys),
