@@ -38,6 +38,14 @@ def test_stored_laps_are_dealt_out_once(spark, small_dir):
     assert exchanges(rows) == 1
 
 
+def test_stored_laps_are_sorted_once_to_be_written(spark, small_dir):
+    lake = lakehouse(spark, small_dir, "sorted")
+    spec = lake.specs["lap_times"]
+    rows, _ = lake.state().checked(spec)
+    in_order = spec.conform(rows, partitioned=True).sortWithinPartitions(spec.partitioning.column)  # as a partitioned write has it
+    assert in_order._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+
+
 @pytest.mark.parametrize("job", ["close_battles"])
 def test_reports_deal_laps_out_once(spark, small_dir, job):
     assert exchanges(getattr(entrypoints, job)(spark, small_dir)) == 1
