@@ -7,7 +7,7 @@ from landing import lap, write_landing
 
 from pitwall import entrypoints
 from pitwall.entrypoints import lakehouse
-from pitwall.plans import quality
+from pitwall.plans import quality, timeline
 from pitwall.storage.tables import MergeKeyError
 
 
@@ -49,3 +49,12 @@ def test_stored_laps_are_sorted_once_to_be_written(spark, small_dir):
 @pytest.mark.parametrize("job", ["close_battles"])
 def test_reports_deal_laps_out_once(spark, small_dir, job):
     assert exchanges(getattr(entrypoints, job)(spark, small_dir)) == 1
+
+
+def test_timelines_send_and_sort_laps_once(spark, scratch):
+    laps = entrypoints.current_state(spark, write_landing(spark, scratch, lap_times=[lap(1, 1, 1, 90)])).lap_times("milliseconds", "position", lap_by_lap=True)
+    stops = spark.createDataFrame([], "race_id long, driver_id long, stop int, lap int, milliseconds int")
+    results = spark.createDataFrame([], "race_id long, driver_id long, result_id long, position int, laps int")
+    story = timeline.race_timeline(laps, stops, results)
+    assert exchanges(story) == 2  # the laps, then the events to number them
+    assert story._jdf.queryExecution().executedPlan().toString().count("Sort [") == 2
