@@ -26,7 +26,7 @@ from itertools import groupby
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -177,21 +177,21 @@ class ToxicityModel:
                   .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
         texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
         known = choose_terms(texts, letters)
-        size = len(known)
-        if not size:
+        if not known:
             share = texts.agg(F.avg("toxic")).first()[0] or 0.0
             return cls(letters, known, np.zeros(0), math.log((share + 1e-3) / (1 - share + 1e-3)))
 
-        def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = list(known)
+
+        def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             reader = TermReader(letters, known)
             for batch in by_length(batches):
-                rows = np.zeros((len(batch), size))
-                for row, text in zip(rows, batch["text"]):
-                    row[list(reader.read(text))] = 1.0
-                yield pd.DataFrame({"label": batch["toxic"].astype(float), "terms": list(rows)})
+                yield pd.DataFrame({"label": batch["toxic"].astype(float),
+                                    "terms": [[names[i] for i in reader.read(text)] for text in batch["text"]]})
 
-        rows = texts.mapInPandas(vectors, "label double, terms array<double>")
-        rows = rows.select("label", array_to_vector("terms").alias("features")).persist()
+        # A text has few of the terms, so its vector names those alone.
+        vectors = CountVectorizerModel.from_vocabulary(names, inputCol="terms", outputCol="features")
+        rows = vectors.transform(texts.mapInPandas(found, "label double, terms array<string>")).select("label", "features").persist()
         fitted = LogisticRegression(regParam=2e-5, standardization=False, maxIter=60).fit(rows)
         rows.unpersist()
         return cls(letters, known, fitted.coefficients.toArray(), fitted.intercept)
