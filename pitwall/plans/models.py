@@ -28,6 +28,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.plans.laps import qualifying_times
+from pitwall.session import run_folder
+
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows from a new working folder: training passes over them many times, and the joins behind them run once."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _split_seasons(df: DataFrame, test_seasons: int) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -71,6 +79,7 @@ def retirement_features(results: DataFrame, races: DataFrame, test_seasons: int
         "start", "pit_lane",
         F.col("position").isNull().cast("double").alias("not_classified"),
     )
+    rows = _stored(rows, "retirement_entries")
     team = _prior_rate(rows, "constructor_id", "not_classified", "team_prior_rate")
     circuit = _prior_rate(rows, "circuit_id", "not_classified", "circuit_prior_rate")
     overall = _training_mean(rows, "not_classified", test_seasons)
@@ -87,7 +96,8 @@ def retirement_features(results: DataFrame, races: DataFrame, test_seasons: int
 
 def retirement_risk(results: DataFrame, races: DataFrame, test_seasons: int = 3) -> DataFrame:
     """Held-out entries with their label and predicted risk of not being classified."""
-    rows, train, test = _split_seasons(retirement_features(results, races, test_seasons), test_seasons)
+    features = _stored(retirement_features(results, races, test_seasons), "retirement_features")
+    rows, train, test = _split_seasons(features, test_seasons)
     stages = [
         StringIndexer(inputCols=["constructor_id", "circuit_id"], outputCols=["team_ix", "circuit_ix"],
                       handleInvalid="keep"),
@@ -112,6 +122,7 @@ def finish_features(results: DataFrame, qualifying: DataFrame, races: DataFrame,
         "race_id", "driver_id", "constructor_id", "race_year", "grid", "start", "pit_lane",
         F.col("position_order").cast("double").alias("position_order"),
     )
+    rows = _stored(rows, "finish_entries")
     gap = qualifying_times(qualifying).groupBy("race_id", "driver_id").agg(F.min("gap_ms").alias("gap_ms"))
 
     def form(key: str, name: str) -> DataFrame:
@@ -138,7 +149,8 @@ def finish_features(results: DataFrame, qualifying: DataFrame, races: DataFrame,
 def finish_position(results: DataFrame, qualifying: DataFrame, races: DataFrame,
                     test_seasons: int = 3) -> DataFrame:
     """Held-out entries with their finishing order and the model's prediction."""
-    rows, train, test = _split_seasons(finish_features(results, qualifying, races, test_seasons), test_seasons)
+    features = _stored(finish_features(results, qualifying, races, test_seasons), "finish_features")
+    rows, train, test = _split_seasons(features, test_seasons)
     assembler = VectorAssembler(inputCols=["start", "pit_lane", "no_time", "gap_s", "driver_form", "team_form"],
                                 outputCol="features")
     lr = LinearRegression(featuresCol="features", labelCol="position_order", regParam=0.01)

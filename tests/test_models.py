@@ -43,6 +43,24 @@ def test_retirement_model_finds_a_planted_signal(spark):
     assert auc > 0.7
 
 
+def test_training_reads_its_input_once(spark):
+    # Invented entries, counted each time a job reads them.
+    rows = [(race, driver, driver % 3, driver, None if (race + driver) % 4 == 0 else driver, driver, 50) for race in range(40) for driver in range(1, 6)]
+    races = spark.createDataFrame([(race, 2000 + race // 4, race % 5) for race in range(40)], "race_id BIGINT, race_year INT, circuit_id BIGINT")
+    times = spark.createDataFrame([(1, 0, 1, 1, "1:20.1", None, None)], "qualify_id BIGINT, race_id BIGINT, driver_id BIGINT, constructor_id BIGINT, q1 STRING, q2 STRING, q3 STRING")
+
+    def counted(seen):
+        def count(batches):
+            for batch in batches:
+                seen.add(len(batch))
+                yield batch
+        return spark.createDataFrame(rows, RESULTS).mapInPandas(count, RESULTS)
+
+    for train in (models.retirement_risk, lambda results, races: models.finish_position(results, times, races)):
+        seen = spark.sparkContext.accumulator(0)
+        assert train(counted(seen), races).count() == 3 * 4 * 5 and seen.value == len(rows)
+
+
 def test_strength_orders_drivers_and_teams(spark):
     # Invented races: in each, a fast car and a slow car per team; driver 1 beats 2 beats 3.
     rows = []
