replay_drop: compare only the rows that a replay replaces

Symptom: A replay copied every stored table first and compared all of it afterwards, so each lap was read three more times although a drop touches few partitions.
Evidence: On 0.01 GB of race tables it read 11.1 million rows in 41 s; on 0.11 GB it had read 58.4 million when it ran out of its 1500 MB of driver memory.
Fix: Just before a write swaps rows in, the staged rows are compared with the stored ones of the same partitions. No copy is written, and other partitions are not read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4470 -> 3493 s, shuffle 6.43 -> 5.75 GB, spill 0.00 -> 0.00 GB, read 6.95 -> 2.09 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 20561 -> 15743 s, shuffle 42.17 -> 37.38 GB, spill 3.00 -> 3.11 GB, read 56.78 -> 12.58 GB, longest task 51 -> 48 s, peak JVM execution memory of a task 872 -> 705 MB; with hot keys, at 1 GB of input CPU 4355 -> 3595 s, shuffle 6.27 -> 5.63 GB, spill 0.00 -> 0.00 GB, read 6.68 -> 2.07 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -437,25 +437,28 @@ class Lakehouse:
         return self.spark.createDataFrame(
             [(n, *found[n]) for n in model.ALL_TABLES], "table_name STRING, row_count BIGINT, files_before BIGINT, files_after BIGINT")
 
-    def replay(self, file_date: str, snapshot_root: str | None = None) -> DataFrame:
+    def replay(self, file_date: str) -> DataFrame:
         """Processes ``file_date`` again; per table, rows changed by the replay.
 
-        Before and after are compared on every column but the audit columns,
-        counting multiplicity.  The before image is written to a folder first,
-        since the replay rewrites the tables in place.
+        Just before a load replaces stored rows, they are compared with the new
+        ones on every column but the audit columns, counting multiplicity.  A
+        load writes each table once, and partitions it leaves alone are not read.
         """
-        snap = snapshot_root or f"{self.root}/_replay/{uuid.uuid4().hex}"
-        for n in model.ALL_TABLES:
-            cols = [c for c in self.specs[n].columns if c not in model.AUDIT_COLUMNS]
-            self.table(n).select(*cols).write.mode("overwrite").parquet(f"{snap}/{n}")
-        self.process_drop(file_date, record=False)
-        parts = []
-        for n in model.ALL_TABLES:
-            cols = [c for c in self.specs[n].columns if c not in model.AUDIT_COLUMNS]
-            before = self.spark.read.schema(self.table(n).select(*cols).schema).parquet(f"{snap}/{n}")
-            changed = quality.changed_rows(before, self.table(n).select(*cols))
-            parts.append(changed.select(F.lit(n).alias("name"), F.lit("changed_rows").alias("measure"), "n"))
-        return _pivot_counts(parts, "table_name", ["changed_rows"], model.ALL_TABLES)
+        changed = dict.fromkeys(model.ALL_TABLES, 0)
+
+        def compare(spec: TableSpec, before: DataFrame, after: DataFrame) -> None:
+            cols = [c for c in spec.columns if c not in model.AUDIT_COLUMNS]
+            changed[spec.name] += quality.changed_rows(before.select(*cols), after.select(*cols)).first().n
+
+        for layer in self.layers.values():
+            layer.before_swap = compare
+        try:
+            self.process_drop(file_date, record=False)
+        finally:
+            for layer in self.layers.values():
+                layer.before_swap = None
+        counts = self.spark.createDataFrame([(n, "changed_rows", k) for n, k in changed.items()], "name STRING, measure STRING, n BIGINT")
+        return _pivot_counts([counts], "table_name", ["changed_rows"], model.ALL_TABLES)
 
 
 def _tagged_count(df: DataFrame, name: str, measure: str) -> DataFrame:

@@ -26,7 +26,7 @@ one writer per table at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
@@ -123,6 +123,8 @@ class Layer:
         self.spark = spark
         self.root = root.rstrip("/")
         self.name = name
+        # If set, called before each swap with the table's spec, the stored rows about to be replaced and the staged ones.
+        self.before_swap: Callable[[TableSpec, DataFrame, DataFrame], None] | None = None
 
     def path(self, spec: TableSpec | str) -> str:
         name = spec if isinstance(spec, str) else spec.name
@@ -190,14 +192,17 @@ class Layer:
             if whole or spec.partitioning is None:
                 df = load(stage)
             else:
-                column = spec.partitioning.column
-                staged = [unquote(name.partition("=")[2]) for name in list_dir(self.spark, stage) if name.startswith(f"{column}=")]
-                value = F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION))
-                df = df.where(~value.isin(staged)).unionByName(load(stage))
+                df = df.where(~self.is_staged(spec, stage)).unionByName(load(stage))
         if keep_partition:
             return df
         return df.select(*spec.columns)
 
+    def is_staged(self, spec: TableSpec, stage: str) -> Column:
+        """Whether a stored row lies in one of the partitions that were staged."""
+        column = spec.partitioning.column
+        staged = [unquote(name.partition("=")[2]) for name in list_dir(self.spark, stage) if name.startswith(f"{column}=")]
+        return F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION)).isin(staged)
+
     def staging_path(self, spec: TableSpec) -> str:
         return f"{self.root}/_staging/{spec.name}/{uuid.uuid4().hex}"
 
@@ -335,6 +340,10 @@ def stage_rows(merged: DataFrame, layer: Layer, spec: TableSpec, arranged: bool
 def take_in(stage: str, layer: Layer, spec: TableSpec, whole: bool = False, arranged: bool = False) -> None:
     """Replaces the table or its touched partitions with the rows that :func:`stage_rows` wrote."""
     whole = not layer.ready(spec) or whole
+    if layer.before_swap is not None:
+        stored = layer.read(spec, keep_partition=True)
+        replaced = stored if whole or spec.partitioning is None else stored.where(layer.is_staged(spec, stage))
+        layer.before_swap(spec, replaced, layer.spark.read.schema(spec.stored_schema).parquet(stage))
     pending = f"{stage}.{'whole' if whole else 'parts'}"
     layer.mark(pending)
     layer.put_in_place(spec, stage, whole, arranged)

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from pitwall.plans import model
+from pitwall.plans import model, quality
 from pitwall.plans.pipeline import Lakehouse
 from pitwall.plans.state import DropState
 from pitwall.sources import LandingTables
@@ -119,6 +119,26 @@ def test_replay_changes_nothing_without_null_names(invented):
     assert set(changed) == set(model.ALL_TABLES) and not any(changed.values())
 
 
+def test_replay_compares_only_the_partitions_it_writes(spark, scratch, monkeypatch):
+    source = _invented_landing(spark, f"{scratch}/landing", null_surname=True)
+    lake = Lakehouse(spark, f"{scratch}/lake", source, race_bucket_width=1)
+    for d in (D1, D2):
+        lake.process_drop(d)
+    scored, count = [], quality.changed_rows
+
+    def seen(before, after):
+        if "calculated_points" in before.columns:
+            scored.extend(r.race_id for r in before.collect())
+        return count(before, after)
+
+    monkeypatch.setattr(quality, "changed_rows", seen)
+    changed = {r.table_name: r.changed_rows for r in lake.replay(D2).collect()}
+    # The row without a driver name matches nothing and is added again.
+    assert changed == dict.fromkeys(model.ALL_TABLES, 0) | {"race_results": 1}
+    # The last drop scores a finish in race 2 only; those stored for race 1 stay in place.
+    assert scored == [2]
+
+
 def test_resume_after_a_stop_inside_a_drop_equals_an_uninterrupted_run(spark, odd_dir, scratch):
     source = LandingTables(spark, odd_dir)
     whole = Lakehouse(spark, f"{scratch}/whole", source)
