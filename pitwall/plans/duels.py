undercuts: look up elapsed times in windows instead of joins

Symptom: Finding places won by an early stop sent every lap between tasks four times, three of them only to look up a driver's time at another lap.
Evidence: Three joins by race, driver and lap each dealt all elapsed times out anew: on 0.10 GB of race tables 992 MB were shuffled and 1527 MB read back, in 23 s.
Fix: Laps and stops of a driver now meet in one union, dealt out by driver once. Windows over it give the coming stops and times, and only laps near a stop go on to be compared with rivals.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1835 -> 1030 s, shuffle 11.34 -> 5.30 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 738 -> 872 MB; at 6 GB of input CPU 8575 -> 4269 s, shuffle 69.33 -> 31.91 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 3.27 GB, longest task 38 -> 25 s, peak JVM execution memory of a task 805 -> 705 MB; with hot keys, at 1 GB of input CPU 1668 -> 950 s, shuffle 11.34 -> 5.30 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 738 -> 872 MB.

@@ -51,30 +51,27 @@ def undercuts(laps: DataFrame, stops: DataFrame, max_gap: int = 3000, window: in
     that of the lap after the defender's; neither driver makes another stop
     between.  Below 0 the attacker is ahead.
     """
-    # Worked out once and dealt by race for every use.
-    times, stops = elapsed_times(laps).repartition("race_id"), stops.repartition("race_id")
-    at = lambda lap, driver, name: times.select("race_id", F.col("driver_id").alias(driver), F.col("lap").alias(lap), F.col("elapsed_ms").alias(name))
-    by_lap = Window.partitionBy("race_id", "driver_id").orderBy("lap")
-    alone = stops.select("race_id", "driver_id", "lap").distinct().withColumns(
-        {"previous": F.lag("lap").over(by_lap), "following": F.lead("lap").over(by_lap)})
-    cell = lambda ms: F.floor(F.col(ms) / (max_gap + 1))
+    # Laps and stops of a driver meet in one union: joins by lap would deal all laps out anew for every time looked up.
+    stops = stops.select("race_id", "driver_id", "lap", F.col("lap").alias("stop")).distinct()
+    rows = elapsed_times(laps).unionByName(stops, allowMissingColumns=True).where("race_id IS NOT NULL AND driver_id IS NOT NULL")
+    soon = Window.partitionBy("race_id", "driver_id").orderBy("lap").rangeBetween(1, window + 2)
+    # Elapsed times have no gaps, so the time n laps on is at n - 1.
+    after = lambda stop: F.get("times", stop - F.col("lap"))
+    alone = lambda stop: F.col("following").isNull() | (F.col("following") > stop + 1)
+    attacks, defends = F.col("stop") == F.col("lap") + 1, F.col("stop").between(F.col("lap") + 2, F.col("lap") + 1 + window) & alone(F.col("stop"))
+    coming = (rows.repartition("race_id", "driver_id")
+              .withColumns({"stops": F.collect_list("stop").over(soon), "times": F.collect_list("elapsed_ms").over(soon)})
+              .where("elapsed_ms IS NOT NULL AND size(stops) > 0")
+              .withColumns({"stop": F.col("stops")[0], "following": F.get("stops", F.lit(1))})
+              .where(attacks | defends)
+              .select("race_id", "driver_id", "lap", "elapsed_ms", "stop", "following", F.when(attacks, F.col("times")).alias("times"),
+                      F.when(defends, after(F.col("stop"))).alias("after_ms")))
 
-    defenders = (
-        alone.where("following IS NULL OR following > lap + 1")
-        .select("race_id", F.col("driver_id").alias("defender_id"), F.col("lap").alias("defender_lap"), (F.col("lap") + 1).alias("end_lap"), "previous",
-                F.explode(F.sequence(F.col("lap") - window, F.col("lap") - 1)).alias("attacker_lap"))
-        .where("previous IS NULL OR previous < attacker_lap").withColumn("start_lap", F.col("attacker_lap") - 1).drop("previous")
-        .join(at("start_lap", "defender_id", "defender_before"), ["race_id", "defender_id", "start_lap"])
-        .join(at("end_lap", "defender_id", "defender_after"), ["race_id", "defender_id", "end_lap"])
-        .withColumn("cell", cell("defender_before")))
-    attackers = (
-        alone.select("race_id", F.col("driver_id").alias("attacker_id"), F.col("lap").alias("attacker_lap"), (F.col("lap") - 1).alias("start_lap"), "following")
-        .join(at("start_lap", "attacker_id", "attacker_before"), ["race_id", "attacker_id", "start_lap"]).drop("start_lap")
-        .withColumn("cell", F.explode(F.array(cell("attacker_before") - 1, cell("attacker_before")))))
-    before, after = F.col("attacker_before") - F.col("defender_before"), F.col("attacker_after") - F.col("defender_after")
-    return (
-        attackers.join(defenders, ["race_id", "attacker_lap", "cell"])
-        .where((before > 0) & (before <= max_gap) & (F.col("following").isNull() | (F.col("following") > F.col("end_lap"))))
-        .join(at("end_lap", "attacker_id", "attacker_after"), ["race_id", "attacker_id", "end_lap"])
-        .select("race_id", "attacker_id", "defender_id", "attacker_lap", "defender_lap",
-                before.alias("gap_before_ms"), after.alias("gap_after_ms"), (after < 0).alias("gained")))
+    ahead = Window.partitionBy("race_id", "lap").orderBy("elapsed_ms").rangeBetween(-max_gap, -1)
+    rival = F.when(F.col("after_ms").isNotNull(), F.struct("driver_id", "stop", "elapsed_ms", "after_ms"))
+    pairs = coming.withColumn("rivals", F.collect_list(rival).over(ahead)).where(attacks).withColumn("rival", F.explode("rivals"))
+    gap_after = after(F.col("rival.stop")) - F.col("rival.after_ms")
+    return pairs.where(alone(F.col("rival.stop")) & gap_after.isNotNull()).select(
+        "race_id", F.col("driver_id").alias("attacker_id"), F.col("rival.driver_id").alias("defender_id"),
+        F.col("stop").alias("attacker_lap"), F.col("rival.stop").alias("defender_lap"),
+        (F.col("elapsed_ms") - F.col("rival.elapsed_ms")).alias("gap_before_ms"), gap_after.alias("gap_after_ms"), (gap_after < 0).alias("gained"))

@@ -41,6 +41,16 @@ def test_undercuts_compare_the_gaps_around_both_stops(spark):
     assert not _rows(duels.undercuts(laps, stops(*base), window=1)) and not _rows(duels.undercuts(laps, stops((2, 4), (1, 9))))
 
 
+def test_undercuts_need_ids_and_unbroken_times(spark):
+    def places(race=1, attacker=2, untimed=None):
+        rows = [(race, d, n, None if (d, n) == untimed else 92_000 if (d, n) == (attacker, 1) else 90_000) for d in (1, attacker) for n in range(1, 10)]
+        stops = [(race, attacker, 4), (race, 1, 6), (race, 1, None)]
+        return _rows(duels.undercuts(spark.createDataFrame(rows, LAPS), spark.createDataFrame(stops, "race_id long, driver_id long, lap int")))
+
+    assert places() == places(untimed=(1, 8)) == [(1, 2, 1, 4, 6, 2000, 2000, False)]
+    assert not places(race=None) and not places(attacker=None) and not places(untimed=(1, 7)) and not places(untimed=(2, 5))
+
+
 def test_timeline_tells_events_in_order(spark, scratch):
     at = lambda driver, number, ms, position: {**lap(1, driver, number, ms), "position": position}
     laps = [at(1, 1, 100, 1), at(2, 1, 100, 2), at(1, 2, 99, 2), at(2, 2, 101, 1), at(1, 4, None, None), at(2, 4, 99, 1), at(3, 4, 98, 1)]

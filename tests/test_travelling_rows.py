@@ -51,6 +51,12 @@ def test_reports_deal_laps_out_once(spark, small_dir, job):
     assert exchanges(getattr(entrypoints, job)(spark, small_dir)) == 1
 
 
+def test_undercuts_look_up_times_without_joins(spark, small_dir):
+    places = entrypoints.undercuts(spark, small_dir)
+    assert exchanges(places) == 4  # laps and stops by race, both by driver, then those near a stop by lap
+    assert "Join" not in places._jdf.queryExecution().executedPlan().toString()
+
+
 def test_timelines_send_and_sort_laps_once(spark, scratch):
     laps = entrypoints.current_state(spark, write_landing(spark, scratch, lap_times=[lap(1, 1, 1, 90)])).lap_times("milliseconds", "position", lap_by_lap=True)
     stops = spark.createDataFrame([], "race_id long, driver_id long, stop int, lap int, milliseconds int")
