@@ -101,6 +101,16 @@ def test_scored_finish_is_inserted_with_its_score_and_kept_after_disqualificatio
     assert (99, 1) not in rows
 
 
+@pytest.mark.parametrize("name", ["results", "race_results", "calculated_race_results"])
+def test_picking_the_latest_and_storing_share_a_shuffle(spark, scratch, name):
+    lake = Lakehouse(spark, f"{scratch}/lake", _invented_landing(spark, f"{scratch}/landing", null_surname=True))
+    spec, pick = lake.specs[name], getattr(lake.state(), name)
+    dealt, plain = spec.conform(pick(spec.partitioning), partitioned=True), spec.conform(pick())
+    shuffles = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    assert shuffles(dealt) < shuffles(plain.repartition(spec.partitioning.column))
+    assert _rows(dealt) == _rows(plain)
+
+
 def test_team_change_gives_a_standings_row_per_team(invented):
     rows = [(r.driver_name, r.team, r.total_points, r.wins, r.rank)
             for r in invented.table("driver_standings").collect() if r.driver_name == "Ann Alpha"]
